@@ -19,12 +19,13 @@ def parse_date_text(text: Column) -> Column:
     """Parse ``yyyy-M-d`` text into a date; anything else gives null.
 
     The pattern check rejects padding beyond two digits, times of day and
-    other layouts; ``try_to_date`` rejects impossible dates such as 30 February.
-    Year 0 is not a calendar year and is rejected as well.
+    other layouts; the date cast then rejects impossible dates such as
+    30 February.  Year 0 is not a calendar year and is rejected as well.
+    The cast is Spark's own date parser, much cheaper than a pattern formatter.
     """
     return F.when(
         text.rlike(DATE_TEXT_PATTERN) & ~text.startswith("0000"),
-        F.try_to_date(text, "yyyy-M-d"),
+        text.try_cast("date"),
     )
 
 
@@ -44,7 +45,7 @@ def parse_measure(col: Column) -> Column:
     exponents (``1e3``); surrounding white space is ignored.  NaN, infinities,
     other text and magnitudes of 10^18 or more give null.
     """
-    return F.regexp_replace(col.cast("string"), ",", "").try_cast(MEASURE_TYPE)
+    return F.replace(col.cast("string"), F.lit(","), F.lit("")).try_cast(MEASURE_TYPE)
 
 
 def period_text(col: Column, data_type: T.DataType) -> Column:

@@ -68,38 +68,70 @@ def with_codes(df: DataFrame) -> DataFrame:
     return df.where(F.col("bp_code").isNotNull())
 
 
+def _ordered_skus(firsts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ordered = firsts.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("_first", "product_group"))).alias("_seen")
+    )
+    return ordered.select(
+        *keys,
+        F.array_join(F.transform("_seen", lambda s: s["product_group"]), ", ").alias("sku"),
+        F.size("_seen").cast("bigint").alias("n_skus"),
+    )
+
+
 def sku_lists(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's distinct product groups joined by ', ' in first-seen order.
 
     First seen means smallest ``line_seq``; ties are broken by the text.  Two
     aggregation levels: the first collapses lines to one row per (group,
     product group), so the second only collects the product catalogue of each
-    group, which is bounded however many lines the group has.
+    group, which is bounded however many lines the group has.  Also returns
+    ``n_skus``, the number of distinct product groups.
     """
     firsts = df.groupBy(*keys, "product_group").agg(F.min("line_seq").alias("_first"))
-    ordered = firsts.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("_first", "product_group"))).alias("_seen")
-    )
-    return ordered.select(
-        *keys, F.array_join(F.transform("_seen", lambda s: s["product_group"]), ", ").alias("sku")
-    )
+    return _ordered_skus(firsts, keys)
 
 
 def grouped_report(df: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> DataFrame:
     """Compute one of the five grouped reports over prepared lines.
 
     Sums are decimal and converted to doubles at the end; the distinct count
-    skips nulls.  The SKU list is a second aggregation joined on the group
-    keys: both sides come out hash-partitioned on those keys, so the join adds
-    no exchange of its own.
+    skips nulls.  Reports with a SKU list are one linear chain over a single
+    scan of the lines:
+
+    1. lines -> (group, product group, distinct value) with partial sums and
+       the first line number (map-side combined, so hot keys stay small);
+    2. each (group, distinct value) pair is flagged once, on its first
+       product group, so distinct counts become sums of flags;
+    3. -> (group, product group) with sums, flags and first line number;
+    4. -> group, collecting only that group's product catalogue in order.
+
+    Every step after the first shuffles already-aggregated rows.
     """
     keys = [*by, *spec.keys]
     base = with_codes(df) if spec.needs_code else df
-    sums = [F.sum(src).alias(f"_sum_{name}") for name, src in spec.sums]
     out_name, distinct_col = spec.distinct
-    main = base.groupBy(*keys).agg(*sums, F.count_distinct(distinct_col).alias(out_name))
     if spec.sku:
-        main = main.join(sku_lists(base, keys), keys, "inner")
+        fine = base.groupBy(*keys, "product_group", distinct_col).agg(
+            *[F.sum(src).alias(f"_sum_{name}") for name, src in spec.sums], F.min("line_seq").alias("_first")
+        )
+        first_of_pair = Window.partitionBy(*keys, distinct_col).orderBy("product_group")
+        flagged = fine.withColumn(
+            "_new", (F.row_number().over(first_of_pair) == 1) & F.col(distinct_col).isNotNull()
+        )
+        per_group = flagged.groupBy(*keys, "product_group").agg(
+            *[F.sum(f"_sum_{name}").alias(f"_sum_{name}") for name, _ in spec.sums],
+            F.count_if("_new").alias("_distinct"),
+            F.min("_first").alias("_first"),
+        )
+        main = per_group.groupBy(*keys).agg(
+            *[F.sum(f"_sum_{name}").alias(f"_sum_{name}") for name, _ in spec.sums],
+            F.sum("_distinct").alias(out_name),
+            F.sort_array(F.collect_list(F.struct("_first", "product_group"))).alias("_seen"),
+        ).withColumn("sku", F.array_join(F.transform("_seen", lambda s: s["product_group"]), ", "))
+    else:
+        sums = [F.sum(src).alias(f"_sum_{name}") for name, src in spec.sums]
+        main = base.groupBy(*keys).agg(*sums, F.count_distinct(distinct_col).alias(out_name))
     cols = [F.col(k) for k in keys]
     cols += [_measure(name, F.col(f"_sum_{name}")) for name, _ in spec.sums]
     cols.append(F.col(out_name).cast("bigint").alias(out_name))
@@ -280,21 +312,17 @@ def hierarchy_values(df: DataFrame) -> DataFrame:
     return df.select(F.explode(F.array(*entries)).alias("_h")).select("_h.level", "_h.value").distinct()
 
 
-# Above this many rows a display ranking is numbered partition by partition
-# instead of in one ordered window.
-SINGLE_WINDOW_RANK_LIMIT = 200_000
-
-
-def display_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "display_rank",
-                 single_window_limit: int = SINGLE_WINDOW_RANK_LIMIT) -> DataFrame:
+def display_rank(df: DataFrame, order: Sequence[Column], bounded: bool, rank_name: str = "display_rank") -> DataFrame:
     """Number rows 1..n in display order without gaps.
 
-    Small reports are ranked with one ordered window.  Larger ones are sorted
-    with a range-partitioned sort, written to the checkpoint folder so the
-    numbering reads a fixed copy, counted per partition, and numbered as the
-    partition's offset plus the row's position inside its partition.
+    ``bounded`` reports (one row per product category, say) are ranked with
+    one ordered window.  Reports that grow with the data (one row per
+    distributor) are sorted with a range-partitioned sort, written to the
+    checkpoint folder so the numbering reads one fixed copy, counted per
+    partition, and numbered as the partition's offset plus the row's position
+    inside its partition; no step holds more than one partition.
     """
-    if df.limit(single_window_limit + 1).count() <= single_window_limit:
+    if bounded:
         return df.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     sizes = sorted_df.groupBy("_pid").count()
@@ -309,6 +337,6 @@ def display_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "displ
     )
 
 
-def rank_by_tonnes(report: DataFrame, keys: Sequence[str], measure: str = "total_tonnes") -> DataFrame:
+def rank_by_tonnes(report: DataFrame, keys: Sequence[str], bounded: bool, measure: str = "total_tonnes") -> DataFrame:
     """Display order of a report: largest tonnes first, ties by the keys ascending."""
-    return display_rank(report, [F.col(measure).desc(), *[F.col(k).asc() for k in keys]])
+    return display_rank(report, [F.col(measure).desc(), *[F.col(k).asc() for k in keys]], bounded)

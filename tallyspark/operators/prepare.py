@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.parsing import parse_date_any, parse_measure, period_text
-from tallyspark.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from tallyspark.schema import FILLED_DIMENSIONS, MEASURE_COLUMNS, PREPARED_COLUMNS, RAW_COLUMNS, UNKNOWN
 from tallyspark.sources.tables import DataError, conform_schema, usable_category_map
 
@@ -32,18 +31,16 @@ def check_unique_map_keys(category_map: DataFrame) -> None:
         raise DataError("category map lists a product_category more than once")
 
 
-def _map_for_join(lines: DataFrame, category_map: DataFrame) -> DataFrame:
-    m = category_map.select(F.col("product_category").alias(_KEY), F.col("updated_category").alias(_TARGET))
-    if fits_broadcast(m, BROADCAST_ROW_LIMIT):
-        return F.broadcast(m)
-    # A very large map: only keys that occur in the data matter, and the data
-    # holds few distinct categories, so the reduced map is small again.
-    present = lines.select(F.col("product_category").alias("_present")).distinct()
-    m = m.join(present, m[_KEY].eqNullSafe(present["_present"]), "left_semi")
-    if fits_broadcast(m, BROADCAST_ROW_LIMIT):
-        return F.broadcast(m)
-    log.warning("category map too large to broadcast; using a shuffle join")
-    return m
+def _map_for_join(category_map: DataFrame) -> DataFrame:
+    """The map's key and target under private names.
+
+    No broadcast hint: the planner compares the map's estimated size (from
+    its file statistics) with ``spark.sql.autoBroadcastJoinThreshold`` and
+    broadcasts it when small, which a category list always is; an oversized
+    map falls back to a shuffle join, where adaptive execution splits the
+    few very large category partitions.
+    """
+    return category_map.select(F.col("product_category").alias(_KEY), F.col("updated_category").alias(_TARGET))
 
 
 def remap_categories(lines: DataFrame, category_map: DataFrame | None, keep_original: bool = False) -> DataFrame:
@@ -60,7 +57,7 @@ def remap_categories(lines: DataFrame, category_map: DataFrame | None, keep_orig
     category_map = usable_category_map(category_map)
     if category_map is None:
         return lines
-    m = _map_for_join(lines, category_map)
+    m = _map_for_join(category_map)
     joined = lines.join(m, lines["product_category"].eqNullSafe(m[_KEY]), "left")
     return joined.withColumn("product_category", F.coalesce(F.col(_TARGET), F.col("product_category"))).drop(
         _KEY, _TARGET
@@ -79,20 +76,23 @@ def drop_undated(df: DataFrame) -> DataFrame:
 
 def parse_measures(df: DataFrame) -> DataFrame:
     """Parse the four text measures into decimal(24,6); bad values become null."""
-    present = [c for c in MEASURE_COLUMNS if c in df.columns]
-    return df.withColumns({c: parse_measure(F.col(c)) for c in present})
+    columns = df.columns
+    return df.withColumns({c: parse_measure(F.col(c)) for c in MEASURE_COLUMNS if c in columns})
 
 
 def fill_unknown_keys(df: DataFrame) -> DataFrame:
     """Set null dimension values to 'Unknown'; the period becomes text first."""
+    types = {f.name: f.dataType for f in df.schema.fields}
     fills = {}
     for c in FILLED_DIMENSIONS:
-        if c not in df.columns:
+        if c not in types:
             continue
-        dtype = df.schema[c].dataType
-        text = period_text(F.col(c), dtype) if c == "jc_period" else F.col(c).cast("string")
-        if isinstance(dtype, T.StringType) and c != "jc_period":
+        if c == "jc_period":
+            text = period_text(F.col(c), types[c])
+        elif isinstance(types[c], T.StringType):
             text = F.col(c)
+        else:
+            text = F.col(c).cast("string")
         fills[c] = F.coalesce(text, F.lit(UNKNOWN))
     return df.withColumns(fills)
 
@@ -110,8 +110,9 @@ def prepare_sales(raw: DataFrame, category_map: DataFrame | None, strict_map: bo
     df = drop_undated(df)
     df = parse_measures(df)
     df = fill_unknown_keys(df)
-    known = [c for c in PREPARED_COLUMNS if c in df.columns]
-    return df.select(*known, *[c for c in df.columns if c not in known])
+    columns = df.columns
+    known = [c for c in PREPARED_COLUMNS if c in columns]
+    return df.select(*known, *[c for c in columns if c not in known])
 
 
 def quarantine_undated_lines(raw: DataFrame) -> DataFrame:

@@ -162,34 +162,25 @@ def period_trend_for_categories_job(spark: SparkSession, data_dir: str,
 
 def sku_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's product groups in first-seen order, and how many."""
-    coded = agg.with_codes(prepared(spark, data_dir))
-    firsts = coded.groupBy("bp_code", "product_group").agg(F.min("line_seq").alias("_first"))
-    ordered = firsts.groupBy("bp_code").agg(
-        F.sort_array(F.collect_list(F.struct("_first", "product_group"))).alias("_seen")
-    )
-    return ordered.select(
-        "bp_code",
-        F.array_join(F.transform("_seen", lambda s: s["product_group"]), ", ").alias("sku"),
-        F.size("_seen").cast("bigint").alias("n_skus"),
-    )
+    return agg.sku_lists(agg.with_codes(prepared(spark, data_dir)), ["bp_code"])
 
 
 def ranked_product_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product report in display order with its position."""
     report = agg.product_performance(prepared(spark, data_dir))
-    ranked = agg.rank_by_tonnes(report, ["product_category"])
+    ranked = agg.rank_by_tonnes(report, ["product_category"], bounded=True)
     return ranked.select("display_rank", *agg.PRODUCT.columns)
 
 
 def ranked_period_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributor trend totals in display order with their position."""
     trend = agg.period_trend(prepared(spark, data_dir)).select("bp_name", "bp_code", "grand_total")
-    ranked = agg.rank_by_tonnes(trend, ["bp_name", "bp_code"], measure="grand_total")
+    ranked = agg.rank_by_tonnes(trend, ["bp_name", "bp_code"], bounded=False, measure="grand_total")
     return ranked.select("display_rank", "bp_name", "bp_code", "grand_total")
 
 
 def _product_view(df: DataFrame) -> DataFrame:
-    report = agg.rank_by_tonnes(agg.product_performance(df), ["product_category"])
+    report = agg.rank_by_tonnes(agg.product_performance(df), ["product_category"], bounded=True)
     return report.select(*agg.PRODUCT.columns, "display_rank")
 
 

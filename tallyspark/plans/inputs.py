@@ -9,12 +9,12 @@ from tallyspark.functions.formatting import format_ist, parse_stamp
 from tallyspark.operators.prepare import prepare_sales
 from tallyspark.session import apply_conf
 from tallyspark.sources.entitlements import load_entitlements
-from tallyspark.sources.tables import conform_schema, read_table, table_path, usable_category_map
+from tallyspark.sources.tables import read_invoice_lines, read_table, table_path, usable_category_map
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_conf(spark)
-    return conform_schema(read_table(spark, data_dir, "invoice_lines"))
+    return read_invoice_lines(spark, table_path(data_dir, "invoice_lines"))
 
 
 def category_map(spark: SparkSession, data_dir: str) -> DataFrame | None:
