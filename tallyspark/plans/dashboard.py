@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import formatting as fmt
@@ -89,23 +89,37 @@ def daily_kpi_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.daily_kpi_history(prepared(spark, data_dir))
 
 
-def approx_kpi_snapshot_job(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Headline KPIs with approximate (HyperLogLog++) distinct counts."""
+# HLL sketch size: 2^14 buckets, about 0.8% standard error, at most ~16 KB per group.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str) -> Column:
+    """Approximate distinct count from a DataSketches HLL sketch.
+
+    Small sets are counted almost exactly (the sketch keeps individual hashes
+    until it fills up); large ones within about 0.8% standard error.  The
+    sketches are mergeable, so partial results combine across partitions.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
+
+
+def approx_kpi_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs with approximate distinct counts."""
     df = prepared(spark, data_dir)
     return df.agg(
         tonnes_of(F.sum("qty_kg")).alias("total_tonnes"),
         value_of(F.sum("net_value")).alias("total_value"),
-        F.approx_count_distinct("inv_num", rsd).cast("double").alias("approx_invoices"),
-        F.approx_count_distinct("bp_code", rsd).cast("double").alias("approx_distributors"),
-        F.approx_count_distinct("product_category", rsd).cast("double").alias("approx_categories"),
+        approx_distinct("inv_num").alias("approx_invoices"),
+        approx_distinct("bp_code").alias("approx_distributors"),
+        approx_distinct("product_category").alias("approx_categories"),
     )
 
 
-def approx_daily_distributors_job(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distributors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distributors and invoices billed per day."""
     return prepared(spark, data_dir).groupBy("inv_date").agg(
-        F.approx_count_distinct("bp_code", rsd).cast("double").alias("approx_distributors"),
-        F.approx_count_distinct("inv_num", rsd).cast("double").alias("approx_invoices"),
+        approx_distinct("bp_code").alias("approx_distributors"),
+        approx_distinct("inv_num").alias("approx_invoices"),
     )
 
 
