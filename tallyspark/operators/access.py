@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.operators.joins import broadcast_if_small
+from tallyspark.operators.joins import spread_small_input
 from tallyspark.session import ship_package
 from tallyspark.schema import ADMIN_ROLES, ASSIGNABLE_ROLES, HIERARCHY, PROTECTED_USER, ROLE_SCOPE_COLUMN
 
@@ -53,11 +53,15 @@ def line_keys(include_all: bool) -> Column:
 
 
 def pair_with_users(lines: DataFrame, keys: DataFrame, include_all: bool) -> DataFrame:
-    """Each line once per user whose keys it matches (grants are distinct, so once)."""
-    exploded = lines.withColumn("_key", F.explode(line_keys(include_all))).withColumns(
+    """Each line once per user whose keys it matches (grants are distinct, so once).
+
+    The user keys are small (users x grants); the planner broadcasts them by
+    its size threshold, so the lines are never shuffled for the join.
+    """
+    exploded = spread_small_input(lines).withColumn("_key", F.explode(line_keys(include_all))).withColumns(
         {"_level": F.col("_key.level"), "_value": F.col("_key.value")}
     ).drop("_key")
-    k = broadcast_if_small(keys.select("username", F.col("level").alias("_level"), F.col("value").alias("_value")))
+    k = keys.select("username", F.col("level").alias("_level"), F.col("value").alias("_value"))
     return exploded.join(k, ["_level", "_value"], "inner").drop("_level", "_value")
 
 
@@ -82,13 +86,14 @@ def per_user(
     """Run a report for every user's scope in one job.
 
     Non-admin users get the report of their own lines, grouped by username.
-    The admin scope is the same for all admins, so it is computed once and
-    attached to each admin with an equi-join against the broadcast admin list.
+    The admin scope is the same for all admins, so it is computed once; each
+    of its rows is then copied to every admin by exploding the admin list,
+    which a scalar subquery supplies (the list of admin accounts is small).
     """
     own = compute(scoped_lines(prepared, users), ["username"])
     everything = compute(prepared.withColumn("_scope", F.lit(ALL)), ["_scope"])
-    admins = broadcast_if_small(admin_keys(users).select("username", F.col("level").alias("_scope")))
-    shared = everything.join(admins, "_scope").drop("_scope")
+    admin_names = admin_keys(users).agg(F.sort_array(F.collect_list("username"))).scalar()
+    shared = everything.withColumn("username", F.explode(admin_names)).drop("_scope")
     return own.unionByName(shared.select(*own.columns))
 
 

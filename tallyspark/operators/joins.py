@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame with fewer partitions than the session has cores.
+
+    A fact file written as one large row group is read by a single task.
+    Before steps that multiply each line (pairing lines with users or
+    requests), such an input is redistributed round-robin so the work uses
+    every core.  Inputs that already span enough partitions, as any large
+    table does, are returned unchanged and never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
     return df.limit(limit + 1).count() <= limit

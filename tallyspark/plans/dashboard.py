@@ -325,3 +325,27 @@ def report_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return render.share_links(dsm_digest(spark, data_dir)).select("message", "url")
+
+
+# --- Data arrival --------------------------------------------------------------
+
+LATE_POSTING_DAYS = 3
+
+
+def posting_lag_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late lines are posted after their invoice date, per invoice month.
+
+    Lag is whole days from the invoice date to the posting date (UTC).  The
+    figures size the lateness an incremental job must accept: ``max_lag_days``
+    bounds how far back a new extract can change a day's totals.
+    """
+    df = prepared(spark, data_dir).withColumn(
+        "_lag", F.datediff(F.to_date("posted_at"), F.col("inv_date"))
+    )
+    late = F.col("_lag") >= LATE_POSTING_DAYS
+    return df.groupBy(F.date_format("inv_date", "yyyy-MM").alias("inv_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(late).cast("bigint").alias("late_lines"),
+        F.max("_lag").cast("int").alias("max_lag_days"),
+        tonnes_of(F.sum(F.when(late, F.col("qty_kg")))).alias("late_tonnes"),
+    )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyspark.functions import formatting as fmt
 from tallyspark.operators import access, render
 from tallyspark.operators import aggregates as agg
-from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.plans.inputs import entitlements, latest_stamp_text, prepared
 from tallyspark.schema import ROLE_FACETS
 from tallyspark.session import job_folder
@@ -105,7 +104,7 @@ def facet_values_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     values = access.per_user(prepared(spark, data_dir), users, lambda df, by: agg.facet_values(df, by=by))
     offered_map = F.create_map(*[x for role, fs in ROLE_FACETS.items() for x in (F.lit(role), F.array(*map(F.lit, fs)))])
     offered = users.select("username", F.explode(offered_map[F.col("role")]).alias("facet"))
-    return values.join(broadcast_if_small(offered), ["username", "facet"], "left_semi").select(
+    return values.join(offered, ["username", "facet"], "left_semi").select(
         "username", "facet", "facet_value"
     )
 
@@ -113,7 +112,7 @@ def facet_values_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_day_product_view(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: the product report on the group's own latest date."""
     latest = df.groupBy(*by).agg(F.max("inv_date").alias("snapshot_date"))
-    on_day = df.join(broadcast_if_small(latest), list(by)).where(F.col("inv_date") == F.col("snapshot_date"))
+    on_day = df.join(latest, list(by)).where(F.col("inv_date") == F.col("snapshot_date"))
     return agg.product_performance(on_day, by=[*by, "snapshot_date"])
 
 
