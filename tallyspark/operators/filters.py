@@ -64,7 +64,7 @@ def cascade_filter(
         chosen = [v for v in (selections.get(facet) or []) if v is not None]
         if not chosen:
             continue
-        if role is not None and facet not in ROLE_FACETS.get(role, []):
+        if role is not None and facet not in ROLE_FACETS.get(role, ["so", "jc_period"]):
             raise AccessError(f"role {role!r} cannot filter on {facet}")
         term = F.col(facet).isin(chosen)
         condition = term if condition is None else condition & term

@@ -17,6 +17,7 @@ from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import checks, filters, render
 from tallyspark.plans.inputs import latest_stamp_text, prepared
+from tallyspark.schema import COMMON_VIEWS, ROLE_VIEWS
 from tallyspark.sources.tables import read_table
 
 # --- Filters -------------------------------------------------------------------
@@ -349,3 +350,64 @@ def posting_lag_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("_lag").cast("int").alias("max_lag_days"),
         tonnes_of(F.sum(F.when(late, F.col("qty_kg")))).alias("late_tonnes"),
     )
+
+
+# --- One viewer's dashboard -------------------------------------------------------
+
+VIEW_REPORTS = {"Product": agg.PRODUCT, "Distributor": agg.DISTRIBUTOR, "DSM": agg.DSM, "ASM": agg.ASM, "SO": agg.SO}
+
+
+def dashboard_window(
+    lines: DataFrame,
+    role: str | None,
+    grants: Sequence[str] | str | None,
+    selections: dict | None = None,
+    use_dates: bool = True,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> tuple[DataFrame, DataFrame, Column | None]:
+    """Scope, cascade and date window of one viewer: (selected, windowed, anchor).
+
+    The window runs from ``start`` to ``end``; a missing end is the latest
+    date among the selected lines and a missing start equals the end, so the
+    default is that single latest day.  ``anchor`` is the window's end (the
+    volume comparison's anchor) or None when dates are off.
+    """
+    scoped = filters.scope_for_role(lines, role, grants)
+    selected = filters.cascade_filter(scoped, selections or {}, role=role if role in ROLE_VIEWS else None)
+    if not use_dates:
+        return selected, selected, None
+    end_col = F.lit(end) if end is not None else selected.agg(F.max("inv_date")).scalar()
+    start_col = F.lit(start) if start is not None else end_col
+    windowed = selected.where(F.col("inv_date").between(start_col, end_col))
+    return selected, windowed, end_col
+
+
+def run_report(
+    lines: DataFrame,
+    role: str | None,
+    grants: Sequence[str] | str | None,
+    view: str = "Product",
+    selections: dict | None = None,
+    use_dates: bool = True,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    categories: Sequence[str] | None = None,
+) -> DataFrame:
+    """One viewer's chosen view over prepared lines, in display order.
+
+    Raises ``AccessError`` when the role may not open the view or use a
+    selected filter.  'Trend' also takes the category choice (None for all);
+    'Whole Data' returns the windowed lines themselves.
+    """
+    allowed = ROLE_VIEWS.get(role, COMMON_VIEWS)
+    if view not in allowed:
+        raise filters.AccessError(f"role {role!r} cannot open the {view} view")
+    _, windowed, _ = dashboard_window(lines, role, grants, selections, use_dates, start, end)
+    if view == "Whole Data":
+        return windowed
+    if view == "Trend":
+        trend = agg.period_trend(filters.filter_categories(windowed, None if categories is None else list(categories)))
+        return trend.orderBy(F.col("grand_total").desc(), *agg.TREND_KEYS)
+    spec = VIEW_REPORTS[view]
+    return agg.grouped_report(windowed, spec).orderBy(F.col("total_tonnes").desc(), *spec.keys)
