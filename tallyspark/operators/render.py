@@ -50,6 +50,7 @@ def report_digest(
     order: Sequence[Column],
     by: Sequence[str] = (),
     labels: dict[str, str] | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Render a report as one chat message per ``by`` group.
 
@@ -57,12 +58,15 @@ def report_digest(
     ``shown``.  ``order`` gives the display order (sort keys as columns, e.g.
     negated tonnes first).  ``subtitle`` and ``refreshed`` are column
     expressions evaluated per group (``refreshed`` null means no stamp line).
+    ``block`` replaces the per-row text built from ``shown`` when a report's
+    columns vary with the data (the period pivot).
     Returns (by..., message, n_rows, is_long).
     """
     labels = labels or REPORT_LABELS
+    row_text = block if block is not None else _row_block(shown, labels)
     keyed = report.select(
         *by,
-        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], _row_block(shown, labels).alias("_block")).alias("_row"),
+        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], row_text.alias("_block")).alias("_row"),
         subtitle.alias("_subtitle"),
         (refreshed if refreshed is not None else F.lit(None).cast("string")).alias("_stamp"),
     )
@@ -103,3 +107,38 @@ def header_only_digest(title: str, subtitle: Column, refreshed: Column | None) -
 def share_links(digests: DataFrame) -> DataFrame:
     """Append the chat share link of each message; nothing is sent."""
     return digests.withColumn("url", share_url(F.col("message")))
+
+
+def trend_rows(lines: DataFrame) -> DataFrame:
+    """Distributor rows of the period pivot, with the ordered list of periods present.
+
+    Columns: bp_name, bp_code, ``_by_period`` (tonnes by period, at most one
+    entry per period), grand_total and ``_periods``: the period labels
+    present, numeric periods first in numeric order, then other text (a
+    scalar subquery, the same on every row).
+    """
+    from tallyspark.functions.measures import tonnes_of
+    from tallyspark.operators.aggregates import with_codes
+
+    coded = with_codes(lines)
+    per_period = coded.groupBy("bp_name", "bp_code", "jc_period").agg(F.sum("qty_kg").alias("_kg"))
+    rows = per_period.groupBy("bp_name", "bp_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("jc_period", tonnes_of(F.col("_kg"))))).alias("_by_period"),
+        tonnes_of(F.sum("_kg")).alias("grand_total"),
+    )
+    numeric = F.col("jc_period").try_cast("bigint")
+    periods = coded.select("jc_period").distinct().agg(F.transform(
+        F.sort_array(F.collect_list(F.struct(numeric.isNull().alias("_t"), numeric.alias("_n"), F.col("jc_period")))),
+        lambda s: s["jc_period"],
+    )).scalar()
+    return rows.withColumn("_periods", periods)
+
+
+def trend_block(periods: Column) -> Column:
+    """Digest text of one pivot row: name, code, each period present, grand total."""
+    head = F.concat_ws("\n", F.concat(F.lit("*BP Name:* "), F.col("bp_name")), F.concat(F.lit("*BP Code:* "), F.col("bp_code")))
+    per_period = F.array_join(F.transform(periods, lambda p: F.concat(
+        F.lit("*"), p, F.lit(":* "), format_tonnes_table(F.coalesce(F.element_at(F.col("_by_period"), p), F.lit(0.0)))
+    )), "\n")
+    total = F.concat(F.lit("*Grand Total:* "), format_tonnes_table(F.col("grand_total")))
+    return F.concat(F.lit("\n"), F.concat_ws("\n", head, per_period, total), F.lit("\n"))

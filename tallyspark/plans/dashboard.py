@@ -411,3 +411,20 @@ def run_report(
         return trend.orderBy(F.col("grand_total").desc(), *agg.TREND_KEYS)
     spec = VIEW_REPORTS[view]
     return agg.grouped_report(windowed, spec).orderBy(F.col("total_tonnes").desc(), *spec.keys)
+
+
+def trend_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period pivot over all lines as one chat message and share link.
+
+    Rows are distributors by grand total, largest first (ties by name, then
+    code); each row lists the tonnes of every period present; the subtitle
+    lists those periods.
+    """
+    rows = render.trend_rows(prepared(spark, data_dir))
+    periods = F.col("_periods")
+    digest = render.report_digest(
+        rows, agg.TREND_TITLE, F.concat(F.lit("JC Periods: "), F.array_join(periods, ", ")),
+        latest_stamp_text(spark, data_dir), [],
+        [-F.col("grand_total"), F.col("bp_name"), F.col("bp_code")], block=render.trend_block(periods),
+    )
+    return render.share_links(digest)
