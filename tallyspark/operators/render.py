@@ -92,18 +92,6 @@ def report_digest(
     )
 
 
-def header_only_digest(title: str, subtitle: Column, refreshed: Column | None) -> Column:
-    """The message of a digest with no rows."""
-    return F.concat_ws(
-        "\n",
-        F.lit(f"*{title}*"),
-        F.concat(F.lit("_"), subtitle, F.lit("_")),
-        F.when(refreshed.isNotNull(), F.concat(F.lit("_Data Last Refreshed: "), refreshed, F.lit("_")))
-        if refreshed is not None else F.lit(None).cast("string"),
-        F.lit(RULE),
-    )
-
-
 def share_links(digests: DataFrame) -> DataFrame:
     """Append the chat share link of each message; nothing is sent."""
     return digests.withColumn("url", share_url(F.col("message")))

@@ -9,7 +9,7 @@ from tallyspark.functions.formatting import format_ist, parse_stamp
 from tallyspark.operators.prepare import prepare_sales
 from tallyspark.session import apply_conf
 from tallyspark.sources.entitlements import load_entitlements
-from tallyspark.sources.tables import read_invoice_lines, read_table, table_path, usable_category_map
+from tallyspark.sources.tables import read_category_map, read_invoice_lines, read_table, table_path
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +18,7 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_map(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    from tallyspark.sources.tables import read_category_map
-
+    """The category remap list of a data folder, or None when it cannot be used."""
     return read_category_map(spark, table_path(data_dir, "category_map"))
 
 
@@ -39,4 +38,4 @@ def latest_stamp_text(spark: SparkSession, data_dir: str) -> Column:
     return runs.agg(format_ist(F.max(parse_stamp(F.col("mdtm"))))).scalar()
 
 
-__all__ = ["raw_lines", "category_map", "prepared", "entitlements", "latest_stamp_text", "usable_category_map"]
+__all__ = ["raw_lines", "category_map", "prepared", "entitlements", "latest_stamp_text"]

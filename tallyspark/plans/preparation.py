@@ -11,7 +11,7 @@ from tallyspark.operators import prepare as prep
 from tallyspark.plans.inputs import category_map, prepared, raw_lines
 from tallyspark.session import job_folder
 from tallyspark.sources import sinks
-from tallyspark.sources.tables import read_table, table_path
+from tallyspark.sources.tables import read_table, source_freshness, table_path
 
 
 def prepare_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,7 @@ def refresh_prepared_snapshot(spark: SparkSession, data_dir: str, table_root: st
     """
     table_root = table_root or job_folder(spark, "prepared_sales")
     raw = raw_lines(spark, data_dir)
-    source = spark.read.parquet(table_path(data_dir, "invoice_lines"))
-    stamp = source.select(F.max("_metadata.file_modification_time").alias("m")).collect()[0]["m"]
+    stamp = source_freshness(spark.read.parquet(table_path(data_dir, "invoice_lines"))).first()["modified_at"]
     table = prepared(spark, data_dir)
     sinks.write_snapshot(table, table_root, source_modified_at=stamp,
                          side_tables={"quarantine": prep.quarantine_undated_lines(raw)})

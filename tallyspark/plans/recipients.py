@@ -3,6 +3,7 @@ plus entitlement maintenance."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,23 @@ from tallyspark.operators import aggregates as agg
 from tallyspark.plans.inputs import entitlements, latest_stamp_text, prepared
 from tallyspark.schema import ROLE_FACETS
 from tallyspark.session import job_folder
+from tallyspark.sources.entitlements import invalid_grant_rows
 from tallyspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def load_entitlements_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user with role and parsed grants."""
+    """One row per user with role and parsed grants.
+
+    Accounts whose grant text is not valid JSON get null grants and are
+    reported in the log (the account table is small, so counting is cheap).
+    """
+    bad = invalid_grant_rows(read_table(spark, data_dir, "user_accounts"))
+    n_bad = bad.count()
+    if n_bad:
+        log.warning("%d user accounts have grant text that is not valid JSON: %s", n_bad,
+                    ", ".join(r.username for r in bad.select("username").limit(20).collect()))
     return entitlements(spark, data_dir)
 
 

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
@@ -67,8 +66,4 @@ def upsert_version(updates: DataFrame, root: str, keys: Sequence[str], version:
     write_version(kept.unionByName(updates), root, version)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-__all__ = ["committed_versions", "latest_version", "read_version", "write_version", "upsert_version", "F"]
+__all__ = ["committed_versions", "latest_version", "read_version", "read_exact", "write_version", "upsert_version"]
