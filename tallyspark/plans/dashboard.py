@@ -16,7 +16,7 @@ from tallyspark.functions import formatting as fmt
 from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import checks, filters, render
-from tallyspark.plans.inputs import latest_stamp_text, prepared
+from tallyspark.plans.inputs import latest_stamp_text, line_rows, prepared
 from tallyspark.schema import COMMON_VIEWS, ROLE_VIEWS
 from tallyspark.sources.tables import read_table
 
@@ -25,13 +25,13 @@ from tallyspark.sources.tables import read_table
 
 def scope_single_job(spark: SparkSession, data_dir: str, role: str = "RGM", grant: str = "South") -> DataFrame:
     """Lines of one RGM (or SO) territory."""
-    return filters.scope_single(prepared(spark, data_dir), role, grant)
+    return line_rows(filters.scope_single(prepared(spark, data_dir), role, grant))
 
 
 def scope_multi_job(spark: SparkSession, data_dir: str, role: str = "ASM",
                     grants: Sequence[str] = ("East-D1-A1", "East-D1-A2", "North-D2-A3")) -> DataFrame:
     """Lines of several granted DSM or ASM territories."""
-    return filters.scope_multi(prepared(spark, data_dir), role, list(grants))
+    return line_rows(filters.scope_multi(prepared(spark, data_dir), role, list(grants)))
 
 
 def cascade_filter_job(spark: SparkSession, data_dir: str, selections: dict | None = None) -> DataFrame:
@@ -40,30 +40,30 @@ def cascade_filter_job(spark: SparkSession, data_dir: str, selections: dict | No
         "rgm": ["North", "West"], "dsm": [], "asm": [], "customer_class": ["GT", "MT"], "so": [],
         "jc_period": ["1", "2", "3"],
     }
-    return filters.cascade_filter(prepared(spark, data_dir), selections)
+    return line_rows(filters.cascade_filter(prepared(spark, data_dir), selections))
 
 
 def filter_date_range_job(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 3, 1),
                           end: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
     """Lines dated within an inclusive range."""
-    return filters.filter_date_range(prepared(spark, data_dir), start, end)
+    return line_rows(filters.filter_date_range(prepared(spark, data_dir), start, end))
 
 
 def filter_latest_day_job(spark: SparkSession, data_dir: str, rgm: str = "East") -> DataFrame:
     """Lines on the latest date of one region's lines."""
-    return agg.latest_day(filters.scope_single(prepared(spark, data_dir), "RGM", rgm))
+    return line_rows(agg.latest_day(filters.scope_single(prepared(spark, data_dir), "RGM", rgm)))
 
 
 def filter_categories_job(spark: SparkSession, data_dir: str,
                           categories: Sequence[str] | None = ("Staples", "Fabric Care", "Unknown")) -> DataFrame:
     """Lines of chosen product categories."""
-    return filters.filter_categories(prepared(spark, data_dir), None if categories is None else list(categories))
+    return line_rows(filters.filter_categories(prepared(spark, data_dir), None if categories is None else list(categories)))
 
 
 def detail_rows_job(spark: SparkSession, data_dir: str, role: str = "DSM",
                     grants: Sequence[str] = ("North-D1", "North-D2")) -> DataFrame:
     """The 'Whole Data' view of a user: every line in scope, all columns."""
-    return filters.scope_for_role(prepared(spark, data_dir), role, list(grants))
+    return line_rows(filters.scope_for_role(prepared(spark, data_dir), role, list(grants)))
 
 
 def date_bounds_job(spark: SparkSession, data_dir: str, rgm: str = "Central") -> DataFrame:
@@ -405,7 +405,7 @@ def run_report(
         raise filters.AccessError(f"role {role!r} cannot open the {view} view")
     _, windowed, _ = dashboard_window(lines, role, grants, selections, use_dates, start, end)
     if view == "Whole Data":
-        return windowed
+        return windowed.select(*[c for c in windowed.columns if c != "inv_month"])
     if view == "Trend":
         trend = agg.period_trend(filters.filter_categories(windowed, None if categories is None else list(categories)))
         return trend.orderBy(F.col("grand_total").desc(), *agg.TREND_KEYS)

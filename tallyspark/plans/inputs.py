@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.formatting import format_ist, parse_stamp
 from tallyspark.operators.prepare import prepare_sales
+from tallyspark.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
 from tallyspark.session import apply_conf
+from tallyspark.sources.sinks import read_snapshot
 from tallyspark.sources.entitlements import load_entitlements
 from tallyspark.sources.tables import read_category_map, read_invoice_lines, read_table, table_path
 
@@ -22,11 +24,32 @@ def category_map(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return read_category_map(spark, table_path(data_dir, "category_map"))
 
 
+# Session setting naming the root of a committed prepared snapshot.  When it
+# is set, jobs read the snapshot instead of preparing the raw extract again.
+PREPARED_TABLE_CONF = "tallyspark.prepared.table"
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared sales table of a data folder."""
+    """The prepared sales table: the committed snapshot if one is configured.
+
+    Reading the snapshot (partitioned by ``inv_month``, dimensions already
+    filled) lets date filters prune whole months and dimension filters reach
+    the Parquet scan.  The snapshot's extra ``inv_month`` column is kept so
+    those filters can use it; jobs that return line rows project the
+    prepared columns.  Without a snapshot the raw extract is prepared.
+    """
+    root = spark.conf.get(PREPARED_TABLE_CONF, None)
+    if root:
+        apply_conf(spark)
+        return read_snapshot(spark, root, PREPARED_SCHEMA)
     return prepare_sales(raw_lines(spark, data_dir), category_map(spark, data_dir))
 
 
+def line_rows(df: DataFrame) -> DataFrame:
+    """Prepared line rows in the prepared column order (drops helper columns)."""
+    return df.select(*PREPARED_COLUMNS)
+
+
 def entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_conf(spark)
     return load_entitlements(read_table(spark, data_dir, "user_accounts"))
@@ -38,4 +61,4 @@ def latest_stamp_text(spark: SparkSession, data_dir: str) -> Column:
     return runs.agg(format_ist(F.max(parse_stamp(F.col("mdtm"))))).scalar()
 
 
-__all__ = ["raw_lines", "category_map", "prepared", "entitlements", "latest_stamp_text"]
+__all__ = ["raw_lines", "category_map", "prepared", "line_rows", "entitlements", "latest_stamp_text", "PREPARED_TABLE_CONF"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.parsing import parse_date_any
 from tallyspark.operators import checks
 from tallyspark.operators import prepare as prep
-from tallyspark.plans.inputs import category_map, prepared, raw_lines
+from tallyspark.operators.prepare import prepare_sales
+from tallyspark.plans.inputs import category_map, line_rows, prepared, raw_lines
 from tallyspark.session import job_folder
 from tallyspark.sources import sinks
 from tallyspark.sources.tables import read_table, source_freshness, table_path
@@ -16,7 +17,7 @@ from tallyspark.sources.tables import read_table, source_freshness, table_path
 
 def prepare_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared sales table."""
-    return prepared(spark, data_dir)
+    return line_rows(prepared(spark, data_dir))
 
 
 def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def refresh_prepared_snapshot(spark: SparkSession, data_dir: str, table_root: st
     table_root = table_root or job_folder(spark, "prepared_sales")
     raw = raw_lines(spark, data_dir)
     stamp = source_freshness(spark.read.parquet(table_path(data_dir, "invoice_lines"))).first()["modified_at"]
-    table = prepared(spark, data_dir)
+    table = prepare_sales(raw, category_map(spark, data_dir))
     sinks.write_snapshot(table, table_root, source_modified_at=stamp,
                          side_tables={"quarantine": prep.quarantine_undated_lines(raw)})
     return sinks.read_snapshot(spark, table_root, table.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import formatting as fmt
 from tallyspark.operators import access, render
 from tallyspark.operators import aggregates as agg
-from tallyspark.plans.inputs import entitlements, latest_stamp_text, prepared
+from tallyspark.plans.inputs import entitlements, latest_stamp_text, line_rows, prepared
 from tallyspark.schema import ROLE_FACETS
 from tallyspark.session import job_folder
 from tallyspark.sources.entitlements import invalid_grant_rows
@@ -37,7 +37,7 @@ def load_entitlements_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_by_entitlements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line paired with every user entitled to see it."""
-    return access.scope_by_entitlements(prepared(spark, data_dir), entitlements(spark, data_dir))
+    return access.scope_by_entitlements(line_rows(prepared(spark, data_dir)), entitlements(spark, data_dir))
 
 
 def valid_grants_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,13 @@ RAW_SCHEMA = T.StructType([
     T.StructField("qty_cases", T.StringType()),
     T.StructField("posted_at", T.TimestampType()),
 ])
+
+PREPARED_SCHEMA = T.StructType([
+    T.StructField("line_seq", T.LongType()),
+    T.StructField("inv_date", T.DateType()),
+    *[T.StructField(c, T.StringType()) for c in (
+        "inv_num", "bp_code", "bp_name", "rgm", "dsm", "asm", "so", "customer_class", "cust_type", "whs_code",
+        "document_type", "product_category", "product_group", "brand", "jc_period")],
+    *[T.StructField(c, MEASURE_TYPE) for c in ("qty_kg", "net_value", "qty_units", "qty_cases")],
+    T.StructField("posted_at", T.TimestampType()),
+])
