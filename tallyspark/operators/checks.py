@@ -62,7 +62,7 @@ def category_map_check(category_map: DataFrame, raw_lines: DataFrame) -> DataFra
         F.col("_t").isNotNull()
     )
     chained = (
-        targets.join(F.broadcast(keys), (targets["_t"] == keys["_k"]) & ~targets["_src"].eqNullSafe(keys["_k"]), "left_semi")
+        targets.join(keys, (targets["_t"] == keys["_k"]) & ~targets["_src"].eqNullSafe(keys["_k"]), "left_semi")
         .select(F.col("_src").alias("_chained_key"))
         .distinct()
     )
@@ -100,16 +100,15 @@ def category_chain_resolution(category_map: DataFrame, max_hops: int | None = No
     and t differs from the key.  Walks advance one hop per round with a
     broadcast join against the step table; a walk stops when no step applies
     or when it would revisit a category (a cycle).  The number of rounds is
-    bounded by the number of distinct keys.
+    bounded by the number of distinct keys; the step table is broadcast by
+    the planner when small, as a category list is.
     """
     steps = _steps(category_map)
-    step = F.broadcast(
-        steps.where((F.col("_n") == 1) & (F.col("_t") != F.col("product_category"))).select(
-            F.col("product_category").alias("_from"), F.col("_t").alias("_to")
-        )
+    step = steps.where((F.col("_n") == 1) & (F.col("_t") != F.col("product_category"))).select(
+        F.col("product_category").alias("_from"), F.col("_t").alias("_to")
     )
-    ambiguous = F.broadcast(
-        steps.where(F.col("_n") >= 2).select(F.col("product_category").alias("_amb"), F.lit(True).alias("_is_amb"))
+    ambiguous = steps.where(F.col("_n") >= 2).select(
+        F.col("product_category").alias("_amb"), F.lit(True).alias("_is_amb")
     )
     walks = (
         category_map.where(F.col("product_category").isNotNull())

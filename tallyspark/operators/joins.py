@@ -1,13 +1,13 @@
-"""Join helpers: broadcast only sides whose size has been checked."""
+"""Helpers for the joins that pair lines with small lookup tables.
+
+Small lookups are broadcast by the planner, which compares their estimated
+size (from file statistics) with ``spark.sql.autoBroadcastJoinThreshold``;
+larger ones fall back to shuffle joins with adaptive skew splitting.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is shipped to every executor.  Lookups here are
-# a few columns wide, so this stays far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -21,17 +21,3 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for a checked small side; otherwise leave the choice to Spark.
-
-    Beyond the limit the join falls back to a shuffle join, where adaptive
-    execution splits skewed partitions.
-    """
-    return F.broadcast(df) if fits_broadcast(df, limit) else df

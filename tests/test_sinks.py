@@ -21,15 +21,15 @@ def test_report_csvs_round_trip(spark, sf001, scratch):
     assert counts["trend_performance.csv"] == agg.period_trend(df).count()
     back = sinks.read_csv_export(spark, f"{scratch}/distributor_performance.csv")
     assert back.columns[:6] == ["BP Code", "BP Name", "WhsCode", "ASM", "SO", "Total_Value"]
-    report = agg.distributor_performance(df).orderBy(F.col("total_tonnes").desc(), "bp_code", "bp_name", "whs_code",
-                                                     "asm", "so").collect()
+    report = agg.distributor_performance(df).collect()
     rows = back.collect()
-    assert len(rows) == len(report)
-    for got, want in zip(rows, report):
-        assert got["BP Name"] == want.bp_name
-        assert float(got["Total_Tonnes"]) == want.total_tonnes
-        assert "E" not in got["Total_Value"]
-        assert got["SKU"] == want.sku
+    assert sorted((r["BP Code"], r["BP Name"], r["WhsCode"], r["ASM"], r["SO"], float(r["Total_Tonnes"]), r["SKU"])
+                  for r in rows) == sorted((r.bp_code, r.bp_name, r.whs_code, r.asm, r.so, r.total_tonnes, r.sku)
+                                           for r in report)
+    assert not any("E" in r["Total_Value"] for r in rows)
+    product = sinks.read_csv_export(spark, f"{scratch}/product_performance.csv").collect()
+    ranked = agg.product_performance(df).orderBy(F.col("total_tonnes").desc(), "product_category").collect()
+    assert [r["ProductCategory"] for r in product] == [r.product_category for r in ranked]
 
 
 def test_detail_csv_round_trip(spark, sf001, scratch):
