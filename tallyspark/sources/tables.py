@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +29,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# How Spark reports a zero-byte Parquet file when it reads the footers.
+_EMPTY_FILE_SIGNS = ("UNABLE_TO_INFER_SCHEMA", "Unable to infer schema", "is not a Parquet file",
+                     "length is too low")
+
+
+def _is_empty_file_error(exc: Exception) -> bool:
+    text = str(exc)
+    return any(sign in text for sign in _EMPTY_FILE_SIGNS)
+
+
 def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """Read Parquet, turning the empty-file failure into a clear data error."""
+    """Read Parquet, turning the empty-file failure into a clear data error.
+
+    The footer is read when the schema is inferred, so an empty file fails
+    here, before any row is read.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
+    except Exception as exc:
+        if _is_empty_file_error(exc):
             raise DataError(f"{what} at {path} is empty or unreadable") from exc
         raise
 
@@ -82,8 +95,8 @@ def read_category_map(spark: SparkSession, path: str | None) -> DataFrame | None
         return None
     try:
         m = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
+    except Exception as exc:
+        if not _is_empty_file_error(exc):
             raise
         log.warning("category map %s is empty or unreadable; keeping original categories", path)
         return None
