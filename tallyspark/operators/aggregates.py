@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.schema import FACETS, HIERARCHY, PERIODS, ROLE_SCOPE_COLUMN
+from tallyspark.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -324,6 +325,7 @@ def display_rank(df: DataFrame, order: Sequence[Column], bounded: bool, rank_nam
     """
     if bounded:
         return df.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     sizes = sorted_df.groupBy("_pid").count()
     offsets = sizes.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.aggregates import (
     ASM, DISTRIBUTOR, DSM, PRODUCT, SO, grouped_report, kpi_snapshot, period_trend, with_codes,
 )
+from tallyspark.session import checkpoint_root
 from tallyspark.sources.tables import DataError
 
 # Each hierarchy member and the column holding its parent.
@@ -131,6 +132,7 @@ def category_chain_resolution(category_map: DataFrame, max_hops: int | None = No
             (F.col("_done") | ~can_move | revisit).alias("_done"),
         )
         if round_no % 4 == 3:
+            checkpoint_root(walks.sparkSession)
             walks = walks.checkpoint(eager=True)
         if walks.where(~F.col("_done")).limit(1).count() == 0:
             break

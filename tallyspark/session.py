@@ -51,8 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     In local mode, when nothing is configured, a fresh folder is created and
     registered so local runs behave like cluster runs.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
