@@ -198,3 +198,17 @@ def assert_reconciled(reconciliation: DataFrame) -> None:
     bad = [r["report_name"] for r in reconciliation.where(~F.col("balanced")).select("report_name").collect()]
     if bad:
         raise DataError(f"reports do not reconcile with the headline KPIs: {', '.join(bad)}")
+
+
+def repeated_lines(raw_lines: DataFrame) -> DataFrame:
+    """Exact repeats in the raw extract: rows equal in every column, with their copy counts.
+
+    A re-extracted line repeats its line number and all values.  Grouping by
+    every raw column (nulls equal) finds them exactly; the grouping is one
+    shuffle keyed by the whole row, spread evenly because rows differ.
+    """
+    counted = raw_lines.groupBy(*raw_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") >= 2).select(
+        "line_seq", F.col("inv_date").cast("string").alias("inv_date"), "inv_num", "bp_code",
+        F.col("copies").cast("bigint").alias("copies"),
+    )

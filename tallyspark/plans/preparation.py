@@ -94,3 +94,8 @@ def refresh_prepared_snapshot(spark: SparkSession, data_dir: str, table_root: st
     sinks.write_snapshot(table, table_root, source_modified_at=stamp,
                          side_tables={"quarantine": prep.quarantine_undated_lines(raw)})
     return sinks.read_snapshot(spark, table_root, table.schema)
+
+
+def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that occur more than once, identical in every column, with their copy counts."""
+    return checks.repeated_lines(raw_lines(spark, data_dir))
