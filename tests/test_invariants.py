@@ -73,3 +73,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_latest_day_filter_reaches_scan(spark, sf001):
     plan = _plan(agg.latest_day(prepared(spark, sf001)))
     assert "Subquery" in plan and "SortMergeJoin" not in plan
+
+
+def test_pairing_lines_with_users_broadcasts_the_user_side(spark, sf001):
+    plan = _plan(recipients.kpi_snapshot_by_user_job(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    pairs = _plan(access.scope_by_entitlements(prepared(spark, sf001), entitlements(spark, sf001)))
+    assert "SortMergeJoin" not in pairs and "BroadcastNestedLoopJoin" not in pairs
