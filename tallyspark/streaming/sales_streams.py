@@ -95,21 +95,27 @@ def daily_tonnes(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("inv_date").agg(F.sum("qty_kg").alias("kg"))
 
 
-def _upserting(root: str, keys: list[str]):
+def _upserting(root: str, keys: list[str], after=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             versions.upsert_version(batch, root, keys, batch_id)
+            if after is not None:
+                after(batch.sparkSession, batch_id)
         finally:
             batch.unpersist()
     return write
 
 
 def start_upsert_stream(aggregate: DataFrame, keys: list[str], result_root: str, checkpoint_dir: str,
-                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Run a streaming aggregate in update mode, upserting changed keys per batch."""
+                        available_now: bool = True, interval: str = "1 minute", after=None) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, upserting changed keys per batch.
+
+    ``after(spark, batch_id)``, if given, runs once the batch's version is
+    written, to refresh tables derived from it.
+    """
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _upserting(result_root, keys)
+        _upserting(result_root, keys, after)
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -126,8 +132,19 @@ def start_kpi_stream(spark, source, category_map, result_root, checkpoint_dir, *
 
 
 def start_daily_tonnes_stream(spark, source, category_map, result_root, checkpoint_dir, **kw) -> StreamingQuery:
+    """Keep daily tonnes, and the volume comparison at the latest date, current per batch.
+
+    The comparison is rewritten after every batch as a one-row versioned
+    table under ``<result_root>/comparison``; late lines for earlier days
+    change it whenever they fall inside the trailing week.
+    """
     prepared = prepare_sales(raw_stream(spark, source, kw.pop("max_files_per_trigger", None)), category_map)
-    return start_upsert_stream(daily_tonnes(prepared), ["inv_date"], result_root, checkpoint_dir, **kw)
+
+    def refresh_comparison(session: SparkSession, batch_id: int) -> None:
+        versions.write_version(_comparison_from(session, result_root), f"{result_root}/comparison", batch_id)
+
+    return start_upsert_stream(daily_tonnes(prepared), ["inv_date"], result_root, checkpoint_dir,
+                               after=refresh_comparison, **kw)
 
 
 DAILY_CATEGORY_SCHEMA = "inv_date date, product_category string, total_tonnes double, total_value double, lines bigint"
@@ -148,8 +165,16 @@ def read_daily_kpis(spark: SparkSession, result_root: str) -> DataFrame:
     return versions.read_version(spark, result_root, _schema(spark, DAILY_KPI_SCHEMA))
 
 
+COMPARISON_SCHEMA = "anchor_date date, anchor_tonnes double, previous_tonnes double, week_tonnes double"
+
+
 def latest_volume_comparison(spark: SparkSession, result_root: str) -> DataFrame:
-    """The volume comparison at the latest date of the continuously updated daily tonnes."""
+    """The current volume comparison, as last written by the daily tonnes stream."""
+    return versions.read_version(spark, f"{result_root}/comparison", _schema(spark, COMPARISON_SCHEMA))
+
+
+def _comparison_from(spark: SparkSession, result_root: str) -> DataFrame:
+    """The volume comparison at the latest date of the committed daily tonnes."""
     daily = versions.read_version(spark, result_root, _schema(spark, DAILY_TONNES_SCHEMA))
     anchor = daily.agg(F.max("inv_date")).scalar()
     day = F.col("inv_date")
