@@ -10,10 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.schema import ADMIN_ROLES, FACETS, ROLE_FACETS, ROLE_SCOPE_COLUMN
+from tallyspark.schema import ADMIN_ROLES, FACETS, ROLE_FACETS, ROLE_SCOPE_COLUMN, UNKNOWN
+
+# Columns that preparation leaves as they are apart from filling nulls with
+# 'Unknown', so a selection on them can be applied to the raw lines.
+RAW_SELECTABLE = ("rgm", "dsm", "asm", "so", "customer_class")
 
 
 class AccessError(PermissionError):
@@ -113,3 +117,20 @@ def filter_categories(df: DataFrame, categories: Sequence[str] | None) -> DataFr
     if not chosen:
         return df.where(F.lit(False))
     return df.where(F.col("product_category").isin(chosen))
+
+
+def raw_selection(column: str, values: Sequence[str]) -> Column:
+    """Predicate on a raw column equal to ``column IN values`` after preparation.
+
+    Preparation only fills nulls with 'Unknown' in these columns, so the
+    prepared value is in ``values`` exactly when the raw value is, or the raw
+    value is null and 'Unknown' was chosen.  Unlike the prepared-side filter,
+    this predicate reaches the Parquet scan.
+    """
+    if column not in RAW_SELECTABLE:
+        raise ValueError(f"{column} is changed by preparation; select on the prepared column")
+    chosen = [v for v in values if v is not None]
+    cond = F.col(column).isin(chosen) if chosen else F.lit(False)
+    if UNKNOWN in chosen:
+        cond = cond | F.col(column).isNull()
+    return cond

@@ -17,7 +17,7 @@ from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import checks, filters, render
 from tallyspark.plans.inputs import latest_stamp_text, line_rows, prepared
-from tallyspark.schema import COMMON_VIEWS, ROLE_VIEWS
+from tallyspark.schema import COMMON_VIEWS, ROLE_SCOPE_COLUMN, ROLE_VIEWS
 from tallyspark.sources.tables import read_table
 
 # --- Filters -------------------------------------------------------------------
@@ -25,13 +25,15 @@ from tallyspark.sources.tables import read_table
 
 def scope_single_job(spark: SparkSession, data_dir: str, role: str = "RGM", grant: str = "South") -> DataFrame:
     """Lines of one RGM (or SO) territory."""
-    return line_rows(filters.scope_single(prepared(spark, data_dir), role, grant))
+    lines = prepared(spark, data_dir, within={ROLE_SCOPE_COLUMN[role]: [grant]})
+    return line_rows(filters.scope_single(lines, role, grant))
 
 
 def scope_multi_job(spark: SparkSession, data_dir: str, role: str = "ASM",
                     grants: Sequence[str] = ("East-D1-A1", "East-D1-A2", "North-D2-A3")) -> DataFrame:
     """Lines of several granted DSM or ASM territories."""
-    return line_rows(filters.scope_multi(prepared(spark, data_dir), role, list(grants)))
+    lines = prepared(spark, data_dir, within={ROLE_SCOPE_COLUMN[role]: list(grants)})
+    return line_rows(filters.scope_multi(lines, role, list(grants)))
 
 
 def cascade_filter_job(spark: SparkSession, data_dir: str, selections: dict | None = None) -> DataFrame:
@@ -40,7 +42,8 @@ def cascade_filter_job(spark: SparkSession, data_dir: str, selections: dict | No
         "rgm": ["North", "West"], "dsm": [], "asm": [], "customer_class": ["GT", "MT"], "so": [],
         "jc_period": ["1", "2", "3"],
     }
-    return line_rows(filters.cascade_filter(prepared(spark, data_dir), selections))
+    pushable = {c: v for c, v in selections.items() if c in filters.RAW_SELECTABLE and v}
+    return line_rows(filters.cascade_filter(prepared(spark, data_dir, within=pushable), selections))
 
 
 def filter_date_range_job(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 3, 1),
@@ -51,7 +54,8 @@ def filter_date_range_job(spark: SparkSession, data_dir: str, start: dt.date = d
 
 def filter_latest_day_job(spark: SparkSession, data_dir: str, rgm: str = "East") -> DataFrame:
     """Lines on the latest date of one region's lines."""
-    return line_rows(agg.latest_day(filters.scope_single(prepared(spark, data_dir), "RGM", rgm)))
+    lines = prepared(spark, data_dir, within={"rgm": [rgm]})
+    return line_rows(agg.latest_day(filters.scope_single(lines, "RGM", rgm)))
 
 
 def filter_categories_job(spark: SparkSession, data_dir: str,
@@ -63,12 +67,13 @@ def filter_categories_job(spark: SparkSession, data_dir: str,
 def detail_rows_job(spark: SparkSession, data_dir: str, role: str = "DSM",
                     grants: Sequence[str] = ("North-D1", "North-D2")) -> DataFrame:
     """The 'Whole Data' view of a user: every line in scope, all columns."""
-    return line_rows(filters.scope_for_role(prepared(spark, data_dir), role, list(grants)))
+    lines = prepared(spark, data_dir, within={ROLE_SCOPE_COLUMN[role]: list(grants)})
+    return line_rows(filters.scope_for_role(lines, role, list(grants)))
 
 
 def date_bounds_job(spark: SparkSession, data_dir: str, rgm: str = "Central") -> DataFrame:
     """Earliest and latest date of one region's lines."""
-    return agg.date_bounds(filters.scope_single(prepared(spark, data_dir), "RGM", rgm))
+    return agg.date_bounds(filters.scope_single(prepared(spark, data_dir, within={"rgm": [rgm]}), "RGM", rgm))
 
 
 # --- KPIs and comparisons --------------------------------------------------------
@@ -207,7 +212,8 @@ def default_dashboard_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_product_slice(spark: SparkSession, data_dir: str, rgm: str = "North",
                          start: dt.date = dt.date(2025, 1, 1), end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """For one region and date range: product categories by tonnes, with distributors billed."""
-    df = filters.filter_date_range(filters.scope_single(prepared(spark, data_dir), "RGM", rgm), start, end)
+    lines = prepared(spark, data_dir, within={"rgm": [rgm]})
+    df = filters.filter_date_range(filters.scope_single(lines, "RGM", rgm), start, end)
     return _product_view(df)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.formatting import format_ist, parse_stamp
+from tallyspark.operators.filters import raw_selection
 from tallyspark.operators.prepare import prepare_sales
 from tallyspark.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
 from tallyspark.session import apply_conf
@@ -29,20 +32,32 @@ def category_map(spark: SparkSession, data_dir: str) -> DataFrame | None:
 PREPARED_TABLE_CONF = "tallyspark.prepared.table"
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared(spark: SparkSession, data_dir: str, within: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """The prepared sales table: the committed snapshot if one is configured.
 
+    ``within`` optionally restricts the lines to chosen values of hierarchy
+    or customer-class columns.  The restriction is applied where it reaches
+    the Parquet scan: on the raw lines before preparation, or on the
+    snapshot's filled columns.
+
     Reading the snapshot (partitioned by ``inv_month``, dimensions already
     filled) lets date filters prune whole months and dimension filters reach
     the Parquet scan.  The snapshot's extra ``inv_month`` column is kept so
     those filters can use it; jobs that return line rows project the
     prepared columns.  Without a snapshot the raw extract is prepared.
     """
+    within = {c: list(v) for c, v in (within or {}).items()}
     root = spark.conf.get(PREPARED_TABLE_CONF, None)
     if root:
         apply_conf(spark)
-        return read_snapshot(spark, root, PREPARED_SCHEMA)
-    return prepare_sales(raw_lines(spark, data_dir), category_map(spark, data_dir))
+        snapshot = read_snapshot(spark, root, PREPARED_SCHEMA)
+        for column, values in within.items():
+            snapshot = snapshot.where(F.col(column).isin([v for v in values if v is not None]))
+        return snapshot
+    raw = raw_lines(spark, data_dir)
+    for column, values in within.items():
+        raw = raw.where(raw_selection(column, values))
+    return prepare_sales(raw, category_map(spark, data_dir))
 
 
 def line_rows(df: DataFrame) -> DataFrame:

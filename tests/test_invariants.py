@@ -81,3 +81,19 @@ def test_pairing_lines_with_users_broadcasts_the_user_side(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     pairs = _plan(access.scope_by_entitlements(prepared(spark, sf001), entitlements(spark, sf001)))
     assert "SortMergeJoin" not in pairs and "BroadcastNestedLoopJoin" not in pairs
+
+
+def test_scope_filters_reach_the_raw_scan(spark, sf001):
+    plan = _plan(dashboard.region_product_slice(spark, sf001))
+    scan = [line for line in plan.splitlines() if "invoice_lines" in line][0]
+    assert "PushedFilters: [In(rgm, [North])" in scan or "EqualTo(rgm,North)" in scan
+
+
+def test_raw_selection_keeps_unknown_lines(spark, odd_dir):
+    from tallyspark.plans.inputs import prepared as prepared_lines
+
+    chosen = ["Unknown", "North"]
+    pushed = prepared_lines(spark, odd_dir, within={"rgm": chosen})
+    direct = prepared_lines(spark, odd_dir).where(F.col("rgm").isin(chosen))
+    assert sorted(r.line_seq for r in pushed.collect()) == sorted(r.line_seq for r in direct.collect())
+    assert pushed.where(F.col("rgm") == "Unknown").count() > 0
