@@ -23,6 +23,8 @@ GRAM_BYTES = 4
 BUCKET_BITS = 18
 #: Documents whose sequences are, in the mean, under half as likely in trusted text as in the corpus are rejected.
 LEAST_RATIO = -0.7
+#: Trusted text is taken from at most this many labelled documents, chosen by a hash of their id.
+TRUSTED_DOCUMENTS = 10_000
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -145,9 +147,12 @@ def judge_against_trusted(docs: DataFrame, labels: DataFrame, least: float = LEA
     """Judge every row of ``docs`` with the documents that ``labels`` gives ``quality`` 1 as trusted text.
 
     An id that is labelled more than once is trusted if no label says otherwise.
+    At most ``TRUSTED_DOCUMENTS`` ids are used, so that no text is moved to find
+    them.  The corpus side counts every row.
     """
-    good = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("trusted"))
-    known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(good, "doc_id", "left")
+    good = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).select("doc_id", F.lit(True).alias("trusted"))
+    known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(good), "doc_id", "left")
     return judged(docs, log_ratios(gram_counts(known, F.col("trusted"))), least, text)
 
 
