@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from tallyspark.llm.common import chunks, free_name, read_table, ship_package, stored
+from tallyspark.llm.common import chunks, read_table, ship_package, stored
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.words import ASCII_LOWER, mix
 
@@ -229,15 +229,16 @@ def fingerprint_links(points: DataFrame, most_bits: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int, most_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint every document and name its group of near duplicates.
 
-    Returns one row for each row of ``docs``: ``doc_id``, ``fp`` (the signed
-    fingerprint), ``component_id`` (the smallest id among all documents that
+    Returns one row for each row of ``docs``: ``doc_id``, ``text_hash``, ``fp``
+    (the signed fingerprint), ``component_id`` (the smallest id among all documents that
     links lead to, itself included) and ``component_fp`` (the fingerprint of
     that document; the smallest if several rows share the id).  Links join
     fingerprints that differ in at most ``most_bits`` bits.  Null, empty and
     blank texts have fingerprint 0 and are linked like others.  Null ids count
     only if a group has no other.
     """
-    prints = stored(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle, name="fp").drop("text"), "fingerprints")
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    prints = stored(with_fingerprints(named, shingle, name="fp").drop("text"), "fingerprints")
     points = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprints")
     roots = connected_components(fingerprint_links(points, most_bits)).withColumnRenamed("node", "fp")
     rooted = points.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
@@ -245,21 +246,20 @@ def near_duplicates(docs: DataFrame, shingle: int, most_bits: int, doc_id: str =
     lead = F.min(F.struct(F.col("first").isNull().alias("none"), "first", F.col("fp").alias("lead")))
     groups = rooted.groupBy("root").agg(lead.alias("lead"))
     named = rooted.join(groups, "root").select("fp", F.col("lead.first").alias("component_id"), F.col("lead.lead").alias("component_fp"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id", "component_fp")
+    return prints.join(named, "fp").select("doc_id", "text_hash", "fp", "component_id", "component_fp")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int, most_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat both id and fingerprint count as one document.  All
-    columns of ``docs`` are returned.
+    Rows that repeat both id and text count as one document.  All columns of
+    ``docs`` are returned.
     """
-    mark = free_name(docs, "fp")
-    leads = near_duplicates(docs, shingle, most_bits, doc_id, text).select(
-        F.col("component_fp").alias(mark), F.col("component_id").alias("lead_id")).distinct()
-    leads = leads.withColumnRenamed("lead_id", lead := free_name(docs, "lead_id"))
-    marked = with_fingerprints(docs, shingle, text, mark)
-    return marked.join(leads, mark).where(F.col(doc_id).eqNullSafe(F.col(lead))).dropDuplicates([mark, doc_id]).select(*docs.columns)
+    found = near_duplicates(docs, shingle, most_bits, doc_id, text).where("doc_id <=> component_id AND fp = component_fp")
+    leads = found.groupBy("component_fp").agg(F.min("text_hash").alias("text_hash"), F.first("component_id").alias("id")).select("text_hash", "id")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64(text).alias("text_hash"), F.col(doc_id).alias("doc_id"))
+    kept = rows.join(leads, "text_hash").where("doc_id <=> id").dropDuplicates(["text_hash", "doc_id"])
+    return kept.select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
