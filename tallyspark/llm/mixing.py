@@ -123,7 +123,8 @@ def _size(text: str) -> Column:
 
 def _with_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     same = (F.col("d.mix_source") == F.col("m.source")) & (F.col("d.mix_size") == F.col("m.size")) & F.col("d.mix_id").eqNullSafe(F.col("m.doc_id"))
-    return docs.alias("d").join(mix.alias("m"), same)
+    # The mix has a row for each document, so it is never broadcast.
+    return docs.alias("d").join(mix.hint("merge").alias("m"), same)
 
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
