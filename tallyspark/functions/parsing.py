@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tallyspark.schema import MEASURE_TYPE
 
 # Year of four digits, month and day of one or two digits, nothing else.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_date_text(text: Column) -> Column:

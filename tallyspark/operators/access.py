@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.operators.joins import spread_small_input
 from tallyspark.session import ship_package
 from tallyspark.schema import ADMIN_ROLES, ASSIGNABLE_ROLES, HIERARCHY, PROTECTED_USER, ROLE_SCOPE_COLUMN
 
@@ -58,7 +57,7 @@ def pair_with_users(lines: DataFrame, keys: DataFrame, include_all: bool) -> Dat
     The user keys are small (users x grants); the planner broadcasts them by
     its size threshold, so the lines are never shuffled for the join.
     """
-    exploded = spread_small_input(lines).withColumn("_key", F.explode(line_keys(include_all))).withColumns(
+    exploded = lines.withColumn("_key", F.explode(line_keys(include_all))).withColumns(
         {"_level": F.col("_key.level"), "_value": F.col("_key.value")}
     ).drop("_key")
     k = keys.select("username", F.col("level").alias("_level"), F.col("value").alias("_value"))
@@ -149,7 +148,7 @@ def _empty(value) -> bool:
 def _grants_list(value):
     if value is None or (isinstance(value, float) and pd.isna(value)):
         return None
-    return [str(v) for v in list(value)]
+    return [None if v is None else str(v) for v in value]
 
 
 def apply_user_changes(events: pd.DataFrame) -> pd.DataFrame:

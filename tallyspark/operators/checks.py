@@ -80,11 +80,6 @@ def category_map_check(category_map: DataFrame, raw_lines: DataFrame) -> DataFra
     )
 
 
-def repeated_map_keys(category_map: DataFrame) -> DataFrame:
-    """Map keys listed more than once; a strict load rejects the map if any exist."""
-    return category_map.groupBy("product_category").count().where(F.col("count") > 1)
-
-
 def _steps(category_map: DataFrame) -> DataFrame:
     """Per map key: its number of distinct non-null targets and the single one, if any."""
     return (

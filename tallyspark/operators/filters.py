@@ -94,21 +94,6 @@ def filter_date_range(df: DataFrame, start: dt.date | None, end: dt.date | None)
     return df.where(cond)
 
 
-def latest_date(df: DataFrame) -> DataFrame:
-    """One row, one column ``latest_date``: the greatest invoice date in ``df``."""
-    return df.agg(F.max("inv_date").alias("latest_date"))
-
-
-def filter_latest_day(df: DataFrame) -> DataFrame:
-    """Keep only lines dated on the latest invoice date present in ``df``.
-
-    The latest date is a one-row aggregate broadcast into a semi join, so the
-    lines are not shuffled.
-    """
-    latest = F.broadcast(latest_date(df))
-    return df.join(latest, df["inv_date"] == latest["latest_date"], "left_semi")
-
-
 def filter_categories(df: DataFrame, categories: Sequence[str] | None) -> DataFrame:
     """Restrict to chosen product categories; None means all, empty means none."""
     if categories is None:

@@ -27,9 +27,19 @@ def category_map(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return read_category_map(spark, table_path(data_dir, "category_map"))
 
 
-# Session setting naming the root of a committed prepared snapshot.  When it
-# is set, jobs read the snapshot instead of preparing the raw extract again.
-PREPARED_TABLE_CONF = "tallyspark.prepared.table"
+def use_snapshot(spark: SparkSession, data_dir: str, table_root: str | None) -> None:
+    """Let this session's jobs over ``data_dir`` read the committed snapshot under ``table_root``.
+
+    Jobs over other folders are not affected.  None goes back to the raw extract.
+    """
+    if table_root:
+        spark.conf.set(_snapshot_setting(data_dir), table_root)
+    else:
+        spark.conf.unset(_snapshot_setting(data_dir))
+
+
+def _snapshot_setting(data_dir: str) -> str:
+    return f"tallyspark.snapshot.{data_dir.rstrip('/')}"
 
 
 def prepared(spark: SparkSession, data_dir: str, within: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
@@ -47,7 +57,7 @@ def prepared(spark: SparkSession, data_dir: str, within: Mapping[str, Sequence[s
     prepared columns.  Without a snapshot the raw extract is prepared.
     """
     within = {c: list(v) for c, v in (within or {}).items()}
-    root = spark.conf.get(PREPARED_TABLE_CONF, None)
+    root = spark.conf.get(_snapshot_setting(data_dir), None)
     if root:
         apply_conf(spark)
         snapshot = read_snapshot(spark, root, PREPARED_SCHEMA)
@@ -76,4 +86,4 @@ def latest_stamp_text(spark: SparkSession, data_dir: str) -> Column:
     return runs.agg(format_ist(F.max(parse_stamp(F.col("mdtm"))))).scalar()
 
 
-__all__ = ["raw_lines", "category_map", "prepared", "line_rows", "entitlements", "latest_stamp_text", "PREPARED_TABLE_CONF"]
+__all__ = ["raw_lines", "category_map", "prepared", "line_rows", "entitlements", "latest_stamp_text", "use_snapshot"]

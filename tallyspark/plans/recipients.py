@@ -24,14 +24,14 @@ log = logging.getLogger(__name__)
 def load_entitlements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user with role and parsed grants.
 
-    Accounts whose grant text is not valid JSON get null grants and are
-    reported in the log (the account table is small, so counting is cheap).
+    Accounts whose grant text is not valid JSON get null grants.  They are
+    written to a table of their own, which the log names.
     """
     bad = invalid_grant_rows(read_table(spark, data_dir, "user_accounts"))
-    n_bad = bad.count()
-    if n_bad:
-        log.warning("%d user accounts have grant text that is not valid JSON: %s", n_bad,
-                    ", ".join(r.username for r in bad.select("username").limit(20).collect()))
+    if not bad.isEmpty():
+        path = f"{job_folder(spark, 'invalid-grants')}/user_accounts"
+        bad.write.parquet(path)
+        log.warning("user accounts with grant text that is not valid JSON were written to %s", path)
     return entitlements(spark, data_dir)
 
 

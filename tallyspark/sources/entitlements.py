@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    The parser ignores what follows a value, so the text is also parsed inside
+    a list, which must then have one item, and inside an object.  Text after
+    the value breaks one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.coalesce((F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & held.isNotNull(), F.lit(False))
+
+
 def parse_grants(filter_value: Column) -> Column:
     """Parse the JSON grant text into ``array<string>``.
 
@@ -17,7 +29,7 @@ def parse_grants(filter_value: Column) -> Column:
     order, nulls dropped; JSON null, a null column or invalid JSON give null.
     An empty array stays empty.  Values are never trimmed or case-folded.
     """
-    v = F.try_parse_json(filter_value)
+    v = F.when(is_json(filter_value), F.try_parse_json(filter_value))
     kind = F.schema_of_variant(v)
     items = F.try_variant_get(v, "$", "array<variant>")
     strings = F.transform(
@@ -39,6 +51,4 @@ def load_entitlements(user_accounts: DataFrame) -> DataFrame:
 
 def invalid_grant_rows(user_accounts: DataFrame) -> DataFrame:
     """Accounts whose grant text is present but not valid JSON."""
-    return user_accounts.where(
-        F.col("filter_value").isNotNull() & F.try_parse_json(F.col("filter_value")).isNull()
-    )
+    return user_accounts.where(F.col("filter_value").isNotNull() & ~is_json(F.col("filter_value")))

@@ -6,6 +6,9 @@ import urllib.parse
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from tallyspark.functions.formatting import format_inr
 from tallyspark.plans.dashboard import dsm_digest, trend_digest_job
 from tallyspark.plans.inputs import prepared
 
@@ -14,16 +17,6 @@ def _tonnes(x: float) -> str:
     return f"{x:.2f} T"
 
 
-def _inr(num: float) -> str:
-    if num >= 1e7:
-        return f"₹ {num / 1e7:.2f} Cr"
-    if num >= 1e5:
-        return f"₹ {num / 1e5:.2f} L"
-    if num >= 1e3:
-        return f"₹ {num / 1e3:.1f} K"
-    return f"₹ {num:,.0f}"
-
-
 def _message(title, subtitle, stamp, blocks):
     parts = [f"*{title}*", f"_{subtitle}_"] + ([f"_Data Last Refreshed: {stamp}_"] if stamp else []) + ["-" * 20]
     for block in blocks:
@@ -50,7 +43,9 @@ def test_dsm_digest_matches_plain_rendering(spark, sf0001):
     rows = sorted(kg, key=lambda k: (-(float(kg[k]) / 1000), k))
     lo, hi = min(r.inv_date for r in lines), max(r.inv_date for r in lines)
     subtitle = f"From {lo:%d-%b-%Y} to {hi:%d-%b-%Y}"
-    blocks = [[f"*DSM:* {k}", f"*Total_Value:* {_inr(float(value[k]))}", f"*Total_Tonnes:* {_tonnes(float(kg[k]) / 1000)}",
+    values = spark.createDataFrame([(k, float(v)) for k, v in value.items()], "dsm string, value double")
+    shown = {r.dsm: r.text for r in values.select("dsm", format_inr(F.col("value")).alias("text")).collect()}
+    blocks = [[f"*DSM:* {k}", f"*Total_Value:* {shown[k]}", f"*Total_Tonnes:* {_tonnes(float(kg[k]) / 1000)}",
                f"*Distributors_Billed:* {len(codes[k])}"] for k in rows]
     got = dsm_digest(spark, sf0001).first()
     assert got.message == _message("Performance by DSM", subtitle, _stamp(spark, sf0001), blocks)

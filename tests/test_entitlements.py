@@ -21,6 +21,20 @@ def test_grant_json_forms(spark):
     assert [r.username for r in invalid_grant_rows(raw).collect()] == ["f"]
 
 
+def test_text_after_a_json_value_grants_nothing(spark):
+    # Made-up malformed grants; none may give a territory, and every account is reported.
+    texts = ['"South" x', '["a"] junk', '"South"], [', '"a"} x', '"a","b"', '"a"] ', ""] * 3
+    raw = spark.createDataFrame([(f"u{i}", "U", "RGM", t) for i, t in enumerate(texts)], "username string, display_name string, role string, filter_value string")
+    assert all(r.grants is None for r in load_entitlements(raw).collect())
+    assert invalid_grant_rows(raw).count() == 21
+
+
+def test_null_grants_are_stored_as_given(spark):
+    users = spark.createDataFrame([("u", "U", "RGM", ["S1"])], "username string, display_name string, role string, grants array<string>")
+    edit = spark.createDataFrame([(1, "edit", "u", "U", "RGM", ["S2", None])], "change_id long, action string, username string, display_name string, role string, grants array<string>")
+    assert apply_entitlement_changes(users, edit)[0].first().grants == ["S2", None]
+
+
 def replay(users: dict, changes: list) -> tuple[dict, list]:
     """Apply changes one at a time in id order, following the merge rules."""
     users = dict(users)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tallyspark.plans import dashboard, preparation, recipients
-from tallyspark.plans.inputs import PREPARED_TABLE_CONF
+from tallyspark.plans.inputs import use_snapshot
 
 JOBS = [dashboard.scope_single_job, dashboard.filter_date_range_job, dashboard.product_performance_job,
         dashboard.kpi_snapshot_job, dashboard.daily_volume_comparison_job, dashboard.period_trend_job,
@@ -21,17 +21,17 @@ def _rows(df):
 @pytest.fixture()
 def snapshot(spark, sf001, scratch):
     preparation.refresh_prepared_snapshot(spark, sf001, table_root=scratch)
-    spark.conf.set(PREPARED_TABLE_CONF, scratch)
+    use_snapshot(spark, sf001, scratch)
     yield scratch
-    spark.conf.unset(PREPARED_TABLE_CONF)
+    use_snapshot(spark, sf001, None)
 
 
 def test_snapshot_results_equal_raw_results(spark, sf001, snapshot):
     from_snapshot = {job.__name__: _rows(job(spark, sf001)) for job in JOBS}
-    spark.conf.unset(PREPARED_TABLE_CONF)
+    use_snapshot(spark, sf001, None)
     for job in JOBS:
         assert _rows(job(spark, sf001)) == from_snapshot[job.__name__], job.__name__
-    spark.conf.set(PREPARED_TABLE_CONF, snapshot)
+    use_snapshot(spark, sf001, snapshot)
 
 
 def test_snapshot_filters_reach_the_scan(spark, sf001, snapshot):
@@ -40,3 +40,7 @@ def test_snapshot_filters_reach_the_scan(spark, sf001, snapshot):
     scoped = dashboard.scope_single_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(rgm,South)" in scoped
     assert dashboard.scope_single_job(spark, sf001).columns[-1] == "posted_at"
+
+
+def test_other_folders_keep_their_own_figures(spark, sf0001, snapshot):
+    assert _rows(dashboard.date_bounds_job(spark, sf0001)) and dashboard.scope_single_job(spark, sf0001).inputFiles()[0].startswith(f"file://{sf0001}")
