@@ -9,7 +9,6 @@ other words.  Segments never need to meet, so frequent words cost no shuffle.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
