@@ -167,7 +167,8 @@ def without_repeats(docs: DataFrame, length: int, text: str = "text", name: str
     """
     name = free_name(docs, name)
     spans = stored(repeated_spans(docs, length, text).distinct(), "repeats").groupBy("a", "b").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(text).alias("text"), *_text_key(text)).join(spans, ["a", "b"], "left").drop("a", "b")
+    others = F.struct(F.lit(True).alias(free_name(docs, "row")), *(c for c in docs.columns if c != text))
+    rows = docs.select(others.alias("others"), F.col(text).alias("text"), *_text_key(text)).join(spans, ["a", "b"], "left").drop("a", "b")
     fields = T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, bytes binary")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +183,11 @@ def without_repeats(docs: DataFrame, length: int, text: str = "text", name: str
                 kept = b"".join([*parts, t[at:]])
                 left.append({"n_bytes": len(t), "n_removed": len(t) - len(kept), "n_spans": runs, "bytes": kept})
             kept = pa.array(left, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("bytes", pa.binary())]))
-            yield pa.RecordBatch.from_arrays([batch.column("document"), kept], names=["document", "left"])
+            yield pa.RecordBatch.from_arrays([batch.column("others"), batch.column("text"), kept], names=["others", "text", "left"])
 
-    schema = T.StructType([rows.schema["document"], T.StructField("left", fields)])
-    return rows.mapInArrow(remove, schema).select("document.*", F.col("left").alias(name))
+    schema = T.StructType([rows.schema["others"], rows.schema["text"], T.StructField("left", fields)])
+    columns = [F.col("text").alias(c) if c == text else F.col("others")[c].alias(c) for c in docs.columns]
+    return rows.mapInArrow(remove, schema).select(*columns, F.col("left").alias(name))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
