@@ -93,6 +93,23 @@ class SuffixFamily:
             self.levels.append(merged[np.argsort(merged["print"], kind="stable")])
 
 
+def _may_match(batch: pa.RecordBatch, length: int, held: int | None) -> np.ndarray:
+    """Rows whose suffixes could match: those that share their key, or hold its byte sequence twice.
+
+    The last row always counts, as its key may go on in the next batch.
+    """
+    keys = batch.column("key").to_numpy()
+    same = keys[1:] == keys[:-1]
+    shared = np.concatenate((same, [True])) | np.concatenate(([keys[0] == held], same))
+    parts = batch.column("part").to_pylist()
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    gram = min(GRAM_BYTES, length)
+    grams = fingerprints(np.frombuffer(b"".join(parts), np.uint8), gram)
+    row = np.repeat(np.arange(len(parts)), sizes)[: len(grams)]
+    times = np.bincount(row[grams == keys.view(np.uint64)[row]], minlength=len(parts))
+    return shared | (times > 1)
+
+
 _SUFFIX = np.dtype([("print", np.uint64), ("key", np.int64), ("a", np.int64), ("b", np.int64), ("place", np.int64), ("told", bool)])
 
 
@@ -144,6 +161,7 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFram
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family, held = SuffixFamily(), None
         for batch in chunks(batches, "part", 1 << 20):
+            batch = batch.filter(pa.array(_may_match(batch, length, held)))
             keys = batch.column("key")
             new = _suffixes(batch, length)
             if keys[0].as_py() != held:
