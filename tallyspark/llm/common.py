@@ -18,6 +18,9 @@ from tallyspark.session import checkpoint_root
 # Text bytes handled at once inside a task.  One longer text is handled alone.
 CHUNK_BYTES = 2 << 20
 
+# Makes Spark delete an execution's shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _shipped: set[str] = set()
 
 
@@ -29,11 +32,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can reach, so a lost
-    executor costs only its running tasks.
+    executor costs only its running tasks.  The shuffle files behind the table
+    have served their purpose once it is written, and go at once.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
