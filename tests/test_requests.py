@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.plans.dashboard import run_report
 from tallyspark.plans.inputs import entitlements, prepared
 from tallyspark.plans.recipients import recipient_product_digests_job
-from tallyspark.plans.requests import VIEW_SHAPES, report_request_windows_job, run_report_requests_job
+from tallyspark.plans.requests import report_request_windows_job, run_report_requests_job
 from tallyspark.sources.tables import read_table
 
 SELECTIONS = {"rgm": "rgm_sel", "dsm": "dsm_sel", "asm": "asm_sel", "customer_class": "class_sel", "so": "so_sel",
@@ -29,25 +29,24 @@ def _one_at_a_time(spark, sf001, request, windows):
                       categories=request.categories)
 
 
+def _rounded(rows):
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+
 def test_each_view_matches_single_request(spark, sf001, answers):
     requests = read_table(spark, sf001, "report_requests").collect()
     windows = {r.request_id: r for r in report_request_windows_job(spark, sf001).collect()}
     checked = set()
     for request in sorted(requests, key=lambda r: r.request_id):
-        if windows[request.request_id].status != "ok" or request.view_name in checked:
+        if not windows[request.request_id].lines or request.view_name in checked:
             continue
         checked.add(request.view_name)
         alone = _one_at_a_time(spark, sf001, request, windows)
-        mine = answers.where(F.col("request_id") == request.request_id).collect()
+        mine = answers.where(F.col("request_id") == request.request_id)
         if request.view_name == "Whole Data":
-            assert (mine[0].lines if mine else 0) == alone.count()
-            continue
-        keys, _ = VIEW_SHAPES[request.view_name]
-        tonnes = "grand_total" if request.view_name == "Trend" else "total_tonnes"
-        want = sorted((" | ".join(str(r[k]) for k in keys), round(r[tonnes], 6)) for r in alone.collect())
-        got = sorted((r.row_key, round(r.total_tonnes, 6)) for r in mine)
-        assert got == want, request.view_name
-    assert checked == set(VIEW_SHAPES)
+            mine = mine.select("line.*")
+        assert _rounded(mine.select(alone.columns).collect()) == _rounded(alone.collect()), request.view_name
+    assert checked == {"Product", "Distributor", "DSM", "ASM", "SO", "Trend", "Whole Data"}
 
 
 def test_only_permitted_requests_are_answered(spark, sf001, answers):
