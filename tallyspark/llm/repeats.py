@@ -12,9 +12,11 @@ are ordered by a fingerprint of that length and not letter by letter.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,9 @@ from tallyspark.llm.words import _SYMBOLS, mix
 
 GRAM_BYTES = 16
 
+# Parts of text that a task remembers, to send equal ones only once (about 100 MB).
+REMEMBERED_PARTS = 1 << 18
+
 
 def _doubled(values: np.ndarray, length: int, join) -> np.ndarray:
     """Combine ``length`` neighbours from each place on, by spans of doubling length."""
@@ -146,21 +151,43 @@ def _text_key(text: str) -> list[Column]:
 def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
     """Byte spans covered by a string of ``length`` bytes that starts at two places or more of the table.
 
-    Texts are named by two hashes, ``a`` and ``b``; spans may overlap.
+    Texts are named by two hashes, ``a`` and ``b``; spans may overlap.  A part
+    of text that a task has met before is repeated as a whole, so only its span
+    is passed on and not its bytes.
     """
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
         for batch in chunks(batches, "text"):
-            rows = [(key, a, b, start, t[start:end]) for t, a, b in zip(*(batch.column(c).cast(k).to_pylist() for c, k in (("text", pa.binary()), ("a", pa.int64()), ("b", pa.int64()))))
-                    if t for key, start, end in suffix_groups(t, length)]
+            rows = []
+            for t, a, b in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+                for key, start, end in suffix_groups(t or b"", length):
+                    part = t[start:end]
+                    name = blake2b(part, digest_size=16).digest()
+                    if name not in seen:
+                        if len(seen) == REMEMBERED_PARTS:
+                            seen.clear()
+                        seen[name] = (a, b, start, end)
+                        rows.append((key, a, b, start, None, part))
+                        continue
+                    if seen[name]:  # the first of these parts is repeated too
+                        first_a, first_b, first_start, first_end = seen[name]
+                        rows.append((first_a, first_a, first_b, first_start, first_end, None))
+                        seen[name] = None
+                    rows.append((a, a, b, start, end, None))
             if rows:
                 columns = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 4 + [pa.binary()])], names=["key", "a", "b", "start", "part"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.binary()])], names=["key", "a", "b", "start", "end", "part"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family, held = SuffixFamily(), None
         for batch in chunks(batches, "part", 1 << 20):
+            known = batch.column("part").is_null()
+            yield batch.filter(known).select(["a", "b", "start", "end"])
+            batch = batch.filter(pc.invert(known))
+            if not batch.num_rows:
+                continue
             batch = batch.filter(pa.array(_may_match(batch, length, held)))
             keys = batch.column("key")
             new = _suffixes(batch, length)
@@ -171,7 +198,7 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFram
                 family, held = SuffixFamily(), keys[-1].as_py()
             family.add(new[new["key"] == held])
 
-    parts = docs.select(F.col(text).alias("text"), *_text_key(text)).mapInArrow(cut, "key long, a long, b long, start long, part binary")
+    parts = docs.select(F.col(text).alias("text"), *_text_key(text)).mapInArrow(cut, "key long, a long, b long, start long, end long, part binary")
     return parts.repartition("key").sortWithinPartitions("key").mapInArrow(match, "a long, b long, start long, end long")
 
 
