@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.schema import OPTIONAL_COLUMNS, RAW_COLUMNS, SOURCE_NAMES
+from tallyspark.schema import OPTIONAL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +79,31 @@ def conform_schema(raw: DataFrame) -> DataFrame:
     return df.select(*known, *extra)
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add ``line_seq`` to a file-based table: lines in file order, files by path.
+
+    Numbers rise but have gaps between files.  The broadcast side has one row
+    for each file, a list that Spark's driver holds for any scan.
+    """
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    files = raw.select(F.col("_metadata.file_path").alias("_path")).distinct()
+    files = files.withColumn("_file", F.row_number().over(Window.orderBy("_path")).cast("bigint") - 1)
+    numbered = placed.join(F.broadcast(files), "_path")
+    return numbered.withColumn("line_seq", F.shiftleft("_file", 40) + F.col("_row")).drop("_path", "_row", "_file")
+
+
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read and conform the raw fact file (a file or a folder of files)."""
-    return conform_schema(read_parquet(spark, path, "sales file"))
+    """Read and conform the raw fact file (a file or a folder of files).
+
+    Without line numbers, lines are numbered in file order.  Optional columns
+    and posting times that the extract lacks are null.
+    """
+    raw = read_parquet(spark, path, "sales file")
+    df = conform_schema(raw if "line_seq" in raw.columns else number_lines(raw))
+    absent = [f for f in RAW_SCHEMA if f.name not in df.columns]
+    if not absent:
+        return df
+    return conform_schema(df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}))
 
 
 def read_category_map(spark: SparkSession, path: str | None) -> DataFrame | None:
