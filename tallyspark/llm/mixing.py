@@ -18,6 +18,8 @@ from tallyspark.llm.common import read_table, ship_package, stored
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of a source that are rounded together.
 ROUND_TOGETHER = 50_000
+# Equal rows that are written out from one array.
+REPEAT_AT_ONCE = 10_000
 STEPS_AT_ONCE, MOST_STEPS, GAP = 4, 60, 1e-6
 
 
@@ -91,15 +93,15 @@ def _round_copies(group: pd.DataFrame) -> pd.DataFrame:
         more = rate > whole and due >= weight / 2
         due -= weight * more
         copies.append(whole + more)
-    return group.assign(copies=copies)[["source", "doc_id", "size", "copies"]]
+    return group.assign(copies=copies)[["source", "doc_id", "size", "n", "copies"]]
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """How many copies of each document the mix takes.
 
     Returns one row for each distinct id, source and size: ``source`` (a key,
-    see ``_source``), ``doc_id``, ``size`` (words), ``copies`` (for every row
-    with these values), ``source_size`` and ``target``.  Null texts have size
+    see ``_source``), ``doc_id``, ``size`` (words), ``n`` (rows with these
+    values), ``copies`` (of each such row), ``source_size`` and ``target``.  Null texts have size
     0; documents without words are taken once and do not count.
     """
     ship_package(docs.sparkSession)
@@ -110,10 +112,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     tilts = solve_tilts(counts, targets, most).select("source", "tilt", "scale")
     parts = counts.groupBy("source").agg(F.ceil(F.sum("n") / ROUND_TOGETHER).alias("parts"))
     rated = (sized.join(targets.join(tilts, "source").join(parts, "source"), "source").where("size > 0")
-             .select("source", "doc_id", "size", (F.col("n") * F.col("size")).alias("weight"), _rate(most).alias("rate"),
+             .select("source", "doc_id", "size", "n", (F.col("n") * F.col("size")).alias("weight"), _rate(most).alias("rate"),
                      F.pmod(F.xxhash64("doc_id", "size"), "parts").alias("part")))
-    rounded = rated.groupBy("source", "part").applyInPandas(_round_copies, "source string, doc_id long, size long, copies int")
-    empty = sized.where("size = 0").select("source", "doc_id", "size", F.lit(1).alias("copies"))
+    rounded = rated.groupBy("source", "part").applyInPandas(_round_copies, "source string, doc_id long, size long, n long, copies int")
+    empty = sized.where("size = 0").select("source", "doc_id", "size", "n", F.lit(1).alias("copies"))
     return rounded.union(empty).join(targets, "source")
 
 
@@ -121,23 +123,21 @@ def _size(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _with_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    same = (F.col("d.mix_source") == F.col("m.source")) & (F.col("d.mix_size") == F.col("m.size")) & F.col("d.mix_id").eqNullSafe(F.col("m.doc_id"))
-    # The mix has a row for each document, so it is never broadcast.
-    return docs.alias("d").join(mix.hint("merge").alias("m"), same)
-
-
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, with its own columns."""
     mix = stored(mix_sources(docs, weights, most, doc_id, source, text), "mix")
     row = docs.select(F.struct(*docs.columns).alias("document"), _source(source).alias("mix_source"), _size(text).alias("mix_size"), F.col(doc_id).alias("mix_id"))
-    taken = _with_copies(row, mix.where("copies > 0"))
+    same = (F.col("d.mix_source") == F.col("m.source")) & (F.col("d.mix_size") == F.col("m.size")) & F.col("d.mix_id").eqNullSafe(F.col("m.doc_id"))
+    # The mix has a row for each document, so it is never broadcast.
+    taken = row.alias("d").join(mix.where("copies > 0").hint("merge").alias("m"), same)
     return taken.select("document", F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias("copy")).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document, with the size and target of its source."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    mix = stored(mix_sources(docs), "mix")
-    rows = docs.select("doc_id", _source("source").alias("mix_source"), _size("text").alias("mix_size"), F.col("doc_id").alias("mix_id"))
-    return _with_copies(rows, mix).select("d.doc_id", "m.size", "m.source_size", "m.target", (F.col("m.size") * F.col("m.copies")).alias("taken"), "m.copies")
+    mix = mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    # One row for each document again, in two steps so that no array grows with the number of repeated rows.
+    blocks = mix.withColumn("block", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {REPEAT_AT_ONCE}"))))
+    rows = F.least(F.lit(REPEAT_AT_ONCE), F.col("n") - F.col("block") * REPEAT_AT_ONCE).cast("int")
+    return blocks.withColumn("row", F.explode(F.array_repeat(F.lit(True), rows))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

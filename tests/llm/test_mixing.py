@@ -54,3 +54,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string, size int")
     assert M.take_mix(docs).columns == docs.columns
     assert M.take_mix(docs).count() == 0
+
+
+def test_each_document_has_its_row(spark, scratch, monkeypatch):
+    monkeypatch.setattr(M, "REPEAT_AT_ONCE", 2)
+    rows = [(1, "a", "one two")] * 5 + [(1, "a", "three four"), (2, "a", None), (None, "b", "w " * 9), (None, "b", "w " * 9), (3, None, "w")]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = M.mixed_documents(spark, scratch).collect()
+    assert sorted((r.doc_id or 0, r.size) for r in found) == sorted((d or 0, len((t or "").split())) for d, _, t in rows)
+    assert all(r.taken == r.size * r.copies <= 3 * r.size for r in found)
