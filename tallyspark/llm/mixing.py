@@ -17,7 +17,9 @@ from tallyspark.llm.common import read_table, ship_package, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of a source that are rounded together.
-ROUND_TOGETHER = 50_000
+ROUND_TOGETHER = 5_000
+# Keys that each source is split into, so that a large source is not one task.
+SPREAD = 64
 # Equal rows that are written out from one array.
 REPEAT_AT_ONCE = 10_000
 STEPS_AT_ONCE, MOST_STEPS, GAP = 4, 60, 1e-6
@@ -93,7 +95,7 @@ def _round_copies(group: pd.DataFrame) -> pd.DataFrame:
         more = rate > whole and due >= weight / 2
         due -= weight * more
         copies.append(whole + more)
-    return group.assign(copies=copies)[["source", "doc_id", "size", "n", "copies"]]
+    return group.assign(copies=copies).drop(columns=["weight", "rate", "part"])
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -111,12 +113,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     targets = stored(source_targets(counts.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size")), weights, most), "targets")
     tilts = solve_tilts(counts, targets, most).select("source", "tilt", "scale")
     parts = counts.groupBy("source").agg(F.ceil(F.sum("n") / ROUND_TOGETHER).alias("parts"))
-    rated = (sized.join(targets.join(tilts, "source").join(parts, "source"), "source").where("size > 0")
-             .select("source", "doc_id", "size", "n", (F.col("n") * F.col("size")).alias("weight"), _rate(most).alias("rate"),
-                     F.pmod(F.xxhash64("doc_id", "size"), "parts").alias("part")))
-    rounded = rated.groupBy("source", "part").applyInPandas(_round_copies, "source string, doc_id long, size long, n long, copies int")
-    empty = sized.where("size = 0").select("source", "doc_id", "size", "n", F.lit(1).alias("copies"))
-    return rounded.union(empty).join(targets, "source")
+    facts = targets.join(tilts, "source", "left").join(parts, "source").withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    number = F.xxhash64("doc_id", "size")
+    rated = (sized.withColumn("split", F.pmod(number, F.lit(SPREAD)).cast("int")).join(facts, ["source", "split"])
+             .select("source", "doc_id", "size", "n", "source_size", "target", (F.col("n") * F.col("size")).alias("weight"),
+                     F.when(F.col("size") == 0, 1.0).otherwise(_rate(most)).alias("rate"), F.pmod(F.hash(number), "parts").alias("part")))
+    return rated.groupBy("source", "part").applyInPandas(
+        _round_copies, "source string, doc_id long, size long, n long, source_size long, target double, copies int")
 
 
 def _size(text: str) -> Column:
