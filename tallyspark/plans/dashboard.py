@@ -16,7 +16,7 @@ from tallyspark.functions import formatting as fmt
 from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import checks, filters, render
-from tallyspark.plans.inputs import latest_stamp_text, line_rows, prepared
+from tallyspark.plans.inputs import latest_stamp_text, line_rows, prepared, written_once
 from tallyspark.schema import COMMON_VIEWS, ROLE_SCOPE_COLUMN, ROLE_VIEWS
 from tallyspark.sources.tables import read_table
 
@@ -240,7 +240,8 @@ def distributor_reassignments_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def report_reconciliation_job(spark: SparkSession, data_dir: str, fail_when_unbalanced: bool = True) -> DataFrame:
     """Reports against the headline KPIs; raises when any report is unbalanced."""
-    result = checks.report_reconciliation(prepared(spark, data_dir))
+    lines = written_once(prepared(spark, data_dir), "reconciled_lines")
+    result = written_once(checks.report_reconciliation(lines), "reconciliation")
     if fail_when_unbalanced:
         checks.assert_reconciled(result)
     return result

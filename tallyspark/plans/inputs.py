@@ -11,7 +11,7 @@ from tallyspark.functions.formatting import format_ist, parse_stamp
 from tallyspark.operators.filters import raw_selection
 from tallyspark.operators.prepare import prepare_sales
 from tallyspark.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
-from tallyspark.session import apply_conf
+from tallyspark.session import apply_conf, job_folder
 from tallyspark.sources.sinks import read_snapshot
 from tallyspark.sources.entitlements import load_entitlements
 from tallyspark.sources.tables import read_category_map, read_invoice_lines, read_table, table_path
@@ -70,6 +70,13 @@ def prepared(spark: SparkSession, data_dir: str, within: Mapping[str, Sequence[s
     return prepare_sales(raw, category_map(spark, data_dir))
 
 
+def written_once(df: DataFrame, job_name: str) -> DataFrame:
+    """``df`` written to a new job folder and read back, for jobs that use it several times."""
+    path = f"{job_folder(df.sparkSession, job_name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def line_rows(df: DataFrame) -> DataFrame:
     """Prepared line rows in the prepared column order (drops helper columns)."""
     return df.select(*PREPARED_COLUMNS)
@@ -86,4 +93,4 @@ def latest_stamp_text(spark: SparkSession, data_dir: str) -> Column:
     return runs.agg(format_ist(F.max(parse_stamp(F.col("mdtm"))))).scalar()
 
 
-__all__ = ["raw_lines", "category_map", "prepared", "line_rows", "entitlements", "latest_stamp_text", "use_snapshot"]
+__all__ = ["raw_lines", "category_map", "prepared", "line_rows", "written_once", "entitlements", "latest_stamp_text", "use_snapshot"]
