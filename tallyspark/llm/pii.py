@@ -28,7 +28,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "local")
 LOCAL_PHONE = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 CONTEXT_WORDS = {
     "email": r"(?i)\b(e-?mail|mail|contact|write)\b", "ip": r"(?i)\b(ip|address|host|server|login)\b",

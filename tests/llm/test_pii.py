@@ -39,6 +39,12 @@ def test_well_formed_data_matches_plain_search(spark):
     assert P.with_personal_data(docs.limit(0)).count() == 0
 
 
+def test_addresses_with_zero_parts_are_well_formed(spark):
+    spans = ["10.0.0.1", "0.0.0.0", "001.002.003.000", "127.0.0.1", "00.00.00.256", "1.2.3.0256", "0" * 4000 + ".0.0.0"]
+    found = P.with_personal_data(spark.createDataFrame([(s,) for s in spans], "text string")).collect()
+    assert {r.text for r in found if any(s.kind == "ip" and s.sure for s in r.personal_data)} == {s for s in spans if counts("ip", s)}
+
+
 def test_classifier_adds_what_labelers_agree_on(spark):
     draw = random.Random(14)
     number = lambda: f"{draw.randrange(200, 999)}-{draw.randrange(100, 999)}-{draw.randrange(1000, 9999)}"
