@@ -3,12 +3,13 @@
 Every source gets a target in words.  Among all ways to meet it, the mix whose
 document rates stay closest to one (least relative entropy, with rates between
 0 and a highest one) tilts them exponentially with document size.  The tilt of
-each source is the root of its convex dual, found by Newton steps on sums that
-Spark takes over all documents.  Rates are then rounded into whole copies.
+each source is the root of its convex dual, found by Newton steps on the numbers
+of documents of each size, which Spark counts.  Rates are then rounded into whole copies.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ ROUND_TOGETHER = 5_000
 SPREAD = 64
 # Equal rows that are written out from one array.
 REPEAT_AT_ONCE = 10_000
-STEPS_AT_ONCE, MOST_STEPS, GAP = 4, 60, 1e-6
+MOST_STEPS, GAP = 400, 1e-6
 
 
 def _source(column: str) -> Column:
@@ -56,33 +57,47 @@ def _rate(most: float) -> Column:
         most / (1 + (most - 1) * F.exp(-F.col("tilt") * F.col("size") / F.col("scale"))))
 
 
+def find_tilt(size: np.ndarray, n: np.ndarray, scale: float, target: float, most: float) -> float:
+    """The tilt at which the rates of ``n`` documents of each ``size`` add up to the target.
+
+    Steps may reach twice as far each time until the root lies between two
+    tilts.  A Newton step that leaves this interval, or follows one that did not
+    halve the gap, gives way to the interval's middle.  Raises an error if the
+    gap stays.
+    """
+    tilt, low, high, reach, last = 0.0, None, None, 2.0, np.inf
+    for _ in range(MOST_STEPS):
+        with np.errstate(over="ignore"):
+            rate = most / (1 + (most - 1) * np.exp(-tilt * size / scale))
+        over = (n * size * rate).sum() - target
+        gap = abs(over) / target
+        if gap < GAP:
+            return tilt
+        low, high = (low, tilt) if over > 0 else (tilt, high)
+        left, right = tilt - reach if low is None else low, tilt + reach if high is None else high
+        following = tilt - over / max((n * size * rate * size / scale * (1 - rate / most)).sum(), 1e-99)
+        if left < following < right and gap <= last / 2:
+            tilt = following
+        else:
+            tilt = left if low is None else right if high is None else (left + right) / 2
+        reach, last = 2 * reach, gap
+    raise ArithmeticError(f"a source is still off its target by {gap:.2g} of it after {MOST_STEPS} steps")
+
+
 def solve_tilts(counts: DataFrame, targets: DataFrame, most: float = 3.0) -> DataFrame:
     """Find each source's ``tilt`` so that the rates add up to its target.
 
-    ``counts`` has ``n`` documents for each ``source`` and ``size``.  Newton
-    steps are kept inside the interval known to hold the root.
+    ``counts`` has ``n`` documents for each ``source`` and ``size``.  A source of
+    w words has fewer than the root of 2 w sizes, so one task can take them all.
     """
-    scale = counts.groupBy("source").agg((F.sum(F.col("n") * F.col("size") * F.col("size")) / F.sum(F.col("n") * F.col("size"))).alias("scale"))
-    state = targets.where("source_size > 0").join(scale, "source").select(
-        "*", F.lit(0.0).alias("tilt"), F.lit(-1e4).alias("low"), F.lit(1e4).alias("high"), F.lit(1.0).alias("gap"))
-    for _ in range(0, MOST_STEPS, STEPS_AT_ONCE):
-        for _ in range(STEPS_AT_ONCE):
-            rated = counts.join(state, "source").withColumn("rate", _rate(most))
-            words = F.col("n") * F.col("size") * F.col("rate")
-            sums = rated.groupBy("source").agg(
-                F.sum(words).alias("words"), F.sum(words * F.col("size") / F.col("scale") * (1 - F.col("rate") / most)).alias("slope"))
-            over = F.col("words") - F.col("target")
-            step = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), over / F.greatest("slope", F.lit(1e-9))))
-            state = (state.join(sums, "source")
-                     .withColumn("high", F.when(over > 0, F.col("tilt")).otherwise(F.col("high")))
-                     .withColumn("low", F.when(over < 0, F.col("tilt")).otherwise(F.col("low")))
-                     .withColumn("next", F.col("tilt") - step)
-                     .withColumn("tilt", F.when(F.col("next").between(F.col("low"), F.col("high")), F.col("next")).otherwise((F.col("low") + F.col("high")) / 2))
-                     .withColumn("gap", F.abs(over) / F.col("target")).drop("next", "words", "slope"))
-        state = stored(state, "tilts")
-        if (state.agg(F.max("gap")).first()[0] or 0) < GAP:
-            break
-    return state
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        size, n, first = group["size"].to_numpy(float), group["n"].to_numpy(float), group.iloc[0]
+        scale = (n * size * size).sum() / (n * size).sum()
+        full = first["target"] >= first["source_size"] * most * (1 - 1e-12)
+        return pd.DataFrame({"source": [first["source"]], "tilt": [0.0 if full else find_tilt(size, n, scale, first["target"], most)], "scale": [scale]})
+
+    sizes = counts.where("size > 0").join(targets, "source")
+    return stored(sizes.groupBy("source").applyInPandas(solve, "source string, tilt double, scale double"), "tilts")
 
 
 def _round_copies(group: pd.DataFrame) -> pd.DataFrame:

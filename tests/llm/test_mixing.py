@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.llm import mixing as M
 
@@ -50,6 +52,20 @@ def test_targets_and_copies(spark):
         assert taken[source] == pytest.approx(target, rel=0.01, abs=3)
 
 
+@pytest.mark.parametrize("sizes, share", [({2_000_000: 1, 100: 10_000}, 1 / 6), ({300_000: 20, 250: 30_000}, 0.2), ({10**9: 1, 1: 1000}, 1e-7), ({10**9: 1, 1: 10**9}, 2.9), ({7: 3}, 0.5)])
+def test_sources_with_very_long_texts_meet_their_target(spark, sizes, share):
+    words = sum(s * n for s, n in sizes.items())
+    counts = spark.createDataFrame([("a", s, n) for s, n in sizes.items()], "source string, size long, n long")
+    targets = spark.createDataFrame([("a", words, words * share)], "source string, source_size long, target double")
+    rated = counts.join(M.solve_tilts(counts, targets), "source").join(targets, "source").withColumn("rate", M._rate(3.0))
+    assert rated.agg(F.sum(F.expr("n * size * rate"))).first()[0] == pytest.approx(words * share, rel=1e-5)
+
+
+def test_unmet_target_is_an_error():
+    with pytest.raises(ArithmeticError):
+        M.find_tilt(np.array([1.0]), np.array([5.0]), 1.0, 20.0, 3.0)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string, size int")
     assert M.take_mix(docs).columns == docs.columns
