@@ -7,6 +7,9 @@ task takes its suffixes in batches.  It sorts each batch into an array, scans
 that against the arrays it already has, and adds it to them; two arrays of
 similar size are merged.  Since only matches of the full length count, suffixes
 are ordered by a fingerprint of that length and not letter by letter.
+
+A short phrase that is common in different surroundings gives many suffixes the
+same smallest hash.  Such suffixes are dealt out by their own fingerprint.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ GRAM_BYTES = 16
 # Parts of text that a task remembers, to send equal ones only once (about 100 MB).
 REMEMBERED_PARTS = 1 << 18
 
+# Suffixes with one smallest hash that a task may have to index (about 40 MB).
+CROWDED = 1 << 20
+
 
 def _doubled(values: np.ndarray, length: int, join) -> np.ndarray:
     """Combine ``length`` neighbours from each place on, by spans of doubling length."""
@@ -49,15 +55,15 @@ def fingerprints(data: np.ndarray, length: int) -> np.ndarray:
     return _doubled(_SYMBOLS[data], length, lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b))
 
 
-def suffix_groups(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """Runs of suffixes that share their smallest sequence hash: the hash, the first suffix, and the last one's end."""
+def suffix_groups(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of suffixes that share their smallest sequence hash: the hashes, the first suffixes, and the last ones' ends."""
     if len(text) < length:
-        return
+        return (np.empty(0, np.int64),) * 3
     gram = min(GRAM_BYTES, length)
     smallest = _doubled(fingerprints(np.frombuffer(text, np.uint8), gram), length - gram + 1, np.minimum)
     starts = np.flatnonzero(np.concatenate(([True], smallest[1:] != smallest[:-1])))
     ends = np.append(starts[1:], len(smallest)) + length - 1
-    yield from zip(smallest[starts].view(np.int64).tolist(), starts.tolist(), ends.tolist())
+    return smallest[starts].view(np.int64), starts, ends
 
 
 class SuffixFamily:
@@ -144,25 +150,47 @@ def _spans(found: np.ndarray, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["a", "b", "start", "end"])
 
 
+def crowded_keys(docs: DataFrame, length: int, text: str = "text") -> np.ndarray:
+    """The smallest hashes, in order, that more than ``CROWDED`` suffixes share: at most one for so many bytes of text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            groups = [suffix_groups(t or b"", length) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            keys, starts, ends = (np.concatenate(c) for c in zip(*groups))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ends - starts - length + 1)], names=["key", "n"])
+
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return np.sort(stored(counts.where(F.col("n") > CROWDED).select("key"), "crowded").toArrow()["key"].to_numpy())
+
+
+def _dealt_singly(parts: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """Rows for single suffixes, with their fingerprint as key and no end; of equal ones the first, and all their spans."""
+    for piece in chunks(iter([parts]), "part", 1 << 20):
+        new = _suffixes(piece, length)
+        spans = _spans(SuffixFamily().scan(new), length)
+        first = new[np.concatenate(([True], new["print"][1:] != new["print"][:-1]))]
+        for key, a, b, start, end in ((spans["a"], *spans.columns), (pa.array(first["print"].view(np.int64)), *(pa.array(np.ascontiguousarray(first[c])) for c in ("a", "b", "place")), pa.nulls(len(first), pa.int64()))):
+            yield pa.RecordBatch.from_arrays([key, a, b, start, end, pa.nulls(len(key), pa.binary())], names=parts.schema.names)
+
+
 def _text_key(text: str) -> list[Column]:
     return [F.xxhash64(F.coalesce(text, F.lit(""))).alias("a"), F.xxhash64(F.lit(1), F.coalesce(text, F.lit(""))).alias("b")]
 
 
-def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
-    """Byte spans covered by a string of ``length`` bytes that starts at two places or more of the table.
+def suffix_rows(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
+    """All suffixes of the table, with equal ones under one ``key``: parts of text, single suffixes, or repeated spans.
 
-    Texts are named by two hashes, ``a`` and ``b``; spans may overlap.  A part
-    of text that a task has met before is repeated as a whole, so only its span
-    is passed on and not its bytes.
+    A part of text that a task has met before is repeated as a whole, so only
+    its span is passed on and not its bytes.
     """
     ship_package(docs.sparkSession)
+    crowded = crowded_keys(docs, length, text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {}
         for batch in chunks(batches, "text"):
             rows = []
             for t, a, b in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                for key, start, end in suffix_groups(t or b"", length):
+                for key, start, end in zip(*(c.tolist() for c in suffix_groups(t or b"", length))):
                     part = t[start:end]
                     name = blake2b(part, digest_size=16).digest()
                     if name not in seen:
@@ -178,13 +206,34 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFram
                     rows.append((a, a, b, start, end, None))
             if rows:
                 columns = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.binary()])], names=["key", "a", "b", "start", "end", "part"])
+                out = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.binary()])], names=["key", "a", "b", "start", "end", "part"])
+                single = pc.and_(pc.is_in(out["key"], pa.array(crowded)), out["part"].is_valid())
+                yield out.filter(pc.invert(single))
+                yield from _dealt_singly(out.filter(single), length)
+
+    return docs.select(F.col(text).alias("text"), *_text_key(text)).mapInArrow(cut, "key long, a long, b long, start long, end long, part binary")
+
+
+def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
+    """Byte spans covered by a string of ``length`` bytes that starts at two places or more of the table.
+
+    Texts are named by two hashes, ``a`` and ``b``; spans may overlap.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, held = SuffixFamily(), None
+        family, held, single = SuffixFamily(), None, np.zeros(0, _SUFFIX)
         for batch in chunks(batches, "part", 1 << 20):
             known = batch.column("part").is_null()
-            yield batch.filter(known).select(["a", "b", "start", "end"])
+            yield batch.filter(pc.and_(known, batch.column("end").is_valid())).select(["a", "b", "start", "end"])
+            alone = batch.filter(pc.and_(known, batch.column("end").is_null()))
+            if alone.num_rows:  # equal ones are neighbours, so the last one is enough to go on
+                new = np.zeros(alone.num_rows, _SUFFIX)
+                for name, column in (("key", "key"), ("a", "a"), ("b", "b"), ("place", "start")):
+                    new[name] = alone.column(column).to_numpy()
+                new = np.concatenate([single, new])
+                same = new["key"][1:] == new["key"][:-1]
+                yield _spans(new[np.append(same, False) | np.append(False, same)], length)
+                single = new[-1:]
             batch = batch.filter(pc.invert(known))
             if not batch.num_rows:
                 continue
@@ -198,8 +247,7 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFram
                 family, held = SuffixFamily(), keys[-1].as_py()
             family.add(new[new["key"] == held])
 
-    parts = docs.select(F.col(text).alias("text"), *_text_key(text)).mapInArrow(cut, "key long, a long, b long, start long, end long, part binary")
-    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(match, "a long, b long, start long, end long")
+    return suffix_rows(docs, length, text).repartition("key").sortWithinPartitions("key").mapInArrow(match, "a long, b long, start long, end long")
 
 
 def without_repeats(docs: DataFrame, length: int, text: str = "text", name: str = "kept") -> DataFrame:

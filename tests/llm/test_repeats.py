@@ -38,6 +38,21 @@ def test_removed_bytes_match_plain_count(spark, monkeypatch, length):
     assert {i: (*r[:3], bytes(r[3])) for i, r in got.items()} == dict(enumerate(want))
 
 
+def test_common_phrase_is_spread_over_keys(spark, monkeypatch):
+    draw = random.Random(3)
+    word = lambda n: "".join(draw.choices("abcdé \n", k=n))
+    phrase, passage = word(90), word(150)
+    texts = [word(150) + phrase + draw.choice([word(150), passage]) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    suffixes = F.when(F.col("part").isNull(), 1).otherwise(F.length("part") - 199)
+    most = lambda: R.suffix_rows(docs, 200).where("end is null").groupBy("key").agg(F.sum(suffixes).alias("n")).agg(F.max("n")).first()[0]
+    assert most() > 500
+    monkeypatch.setattr(R, "CROWDED", 500)
+    assert most() <= 500
+    got = {r.doc_id: (*r.kept[:3], bytes(r.kept[3])) for r in R.without_repeats(docs, 200).collect()}
+    assert got == dict(enumerate(plain([t.encode() for t in texts], 200)))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string").withColumn("extra", F.lit(1))
     assert R.without_repeats(docs, 200).count() == 0
