@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from tallyspark.llm.common import CHUNK_BYTES, chunks, free_name, read_table, ship_package, stored
 from tallyspark.llm.words import ASCII_LOWER, NOT_SPACE, Texts
 
-DEPTH = 6
+DEPTH = 5
 END = b"\n"
 #: Text bytes of a block, and blocks that one task answers for a piece.
 BLOCK_BYTES, LANE = 24 << 20, 1024
@@ -182,7 +182,7 @@ def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting, held = [], 0
         now, held = piece, held + len(keys)
         waiting.append((keys, counts))
-        if held > 8 * KEYS_AT_ONCE and len(waiting) > 1:
+        if held > 2 * KEYS_AT_ONCE and len(waiting) > 1:
             waiting = [merged(*map(np.concatenate, zip(*waiting)))]
             held = 0
     if waiting:
