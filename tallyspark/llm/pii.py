@@ -58,24 +58,30 @@ def _well_formed(kind: str, span: Column) -> Column:
     return F.lit(kind == "email")
 
 
+def _running_sums(numbers: Column) -> Column:
+    """The sum of each item and all before it.
+
+    Each round adds the item as many places back as rounds have covered, twice
+    as many each time.  An array that grew item by item would be copied at
+    every step.
+    """
+    places = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + F.lit(1))).cast("int"))
+    earlier = lambda sums, k: F.slice(F.concat(F.array_repeat(F.lit(0), F.call_function("shiftleft", F.lit(1), k)), sums), F.lit(1), F.size(sums))
+    return F.aggregate(places, numbers, lambda sums, k: F.zip_with(sums, earlier(sums, k), lambda a, b: a + b))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """All matches of a kind as an array of ``kind``, ``order``, ``start``, ``end`` (in characters), ``span`` and ``before``."""
-    pattern = F.lit(PATTERNS.get(kind, LOCAL_PHONE))
-    pairs = F.arrays_zip(F.split(text, PATTERNS.get(kind, LOCAL_PHONE), -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("span"))
-    item = lambda start, pair: F.struct(
-        F.lit(kind).alias("kind"), F.lit(KINDS.index(kind)).alias("order"), start.alias("start"), (start + F.length(pair["span"])).alias("end"),
-        pair["span"].alias("span"), F.right(pair["gap"], F.lit(BEFORE)).alias("before"))
+    pattern = PATTERNS.get(kind, LOCAL_PHONE)
+    spans = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), spans.alias("span")), F.lit(1), F.size(spans))
+    ends = _running_sums(F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["span"])))
+    found = F.zip_with(pairs, ends, lambda pair, end: F.struct(
+        F.lit(kind).alias("kind"), F.lit(KINDS.index(kind)).alias("order"), (end - F.length(pair["span"])).alias("start"), end.alias("end"),
+        pair["span"].alias("span"), F.right(pair["gap"], F.lit(BEFORE)).alias("before")))
     none = F.array().cast("array<struct<kind:string,order:int,start:int,end:int,span:string,before:string>>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
-
-    def step(s: Column, pair: Column) -> Column:
-        start = s["at"] + F.length(pair["gap"])
-        return F.when(pair["span"].isNull(), s).otherwise(F.struct(
-            (start + F.length(pair["span"])).alias("at"), F.array_append(s["found"], item(start, pair)).alias("found")))
-
     hint = {"email": "@", "phone": "+"}.get(kind)
-    found = F.aggregate(pairs, state, step, lambda s: s["found"])
-    return F.when(F.contains(text, F.lit(hint)) if hint else text.rlike(PATTERNS.get(kind, LOCAL_PHONE)), found).otherwise(none)
+    return F.when(F.contains(text, F.lit(hint)) if hint else text.rlike(pattern), found).otherwise(none)
 
 
 def with_candidates(docs: DataFrame, text: str = "text", name: str = "found") -> DataFrame:

@@ -51,3 +51,11 @@ def test_classifier_adds_what_labelers_agree_on(spark):
     rows = [(i, f"please call my phone {number()} today") for i in range(60)] + [(100 + i, f"part 0{i % 90 + 10}.{i % 900 + 100}.{1000 + i} in stock") for i in range(60)]
     found = P.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if any(s.kind == "local" for s in r.personal_data)} == set(range(60))
+
+
+def test_time_follows_the_number_of_matches(spark):
+    # Made-up table dump: a search whose time grew with the square would run for hours.
+    draw = random.Random(15)
+    text = ", ".join(draw.choice(["10.0.0.7", "a@b.cc"]) if i % 500 == 0 else str(draw.randrange(10, 99999)) for i in range(200_000))
+    spans = P.with_personal_data(spark.createDataFrame([(text,)], "text string")).first().personal_data
+    assert [(s.kind, s.start, s.end) for s in spans if s.sure] == plain(text) and len(spans) >= 400
