@@ -12,6 +12,7 @@ decides: a naive Bayes model of a candidate's shape and surroundings.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ def _well_formed(kind: str, span: Column) -> Column:
     return F.lit(kind == "email")
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _running_sums(numbers: Column) -> Column:
     """The sum of each item and all before it.
 
@@ -73,12 +79,15 @@ def _running_sums(numbers: Column) -> Column:
 def _matches(text: Column, kind: str) -> Column:
     """All matches of a kind as an array of ``kind``, ``order``, ``start``, ``end`` (in characters), ``span`` and ``before``."""
     pattern = PATTERNS.get(kind, LOCAL_PHONE)
-    spans = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), spans.alias("span")), F.lit(1), F.size(spans))
-    ends = _running_sums(F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["span"])))
-    found = F.zip_with(pairs, ends, lambda pair, end: F.struct(
-        F.lit(kind).alias("kind"), F.lit(KINDS.index(kind)).alias("order"), (end - F.length(pair["span"])).alias("start"), end.alias("end"),
-        pair["span"].alias("span"), F.right(pair["gap"], F.lit(BEFORE)).alias("before")))
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("span"))
+
+    def placed(pairs: Column) -> Column:
+        length = lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["span"]), F.lit(0))
+        return F.zip_with(pairs, _computed_once(F.transform(pairs, length), _running_sums), lambda pair, end: F.struct(
+            F.lit(kind).alias("kind"), F.lit(KINDS.index(kind)).alias("order"), (end - F.length(pair["span"])).alias("start"), end.alias("end"),
+            pair["span"].alias("span"), F.right(pair["gap"], F.lit(BEFORE)).alias("before")))
+
+    found = F.filter(_computed_once(pairs, placed), lambda match: match["span"].isNotNull())  # the last gap has no match after it
     none = F.array().cast("array<struct<kind:string,order:int,start:int,end:int,span:string,before:string>>")
     hint = {"email": "@", "phone": "+"}.get(kind)
     return F.when(F.contains(text, F.lit(hint)) if hint else text.rlike(pattern), found).otherwise(none)
