@@ -16,7 +16,7 @@ from tallyspark.functions import formatting as fmt
 from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import checks, filters, render
-from tallyspark.plans.inputs import latest_stamp_text, line_rows, prepared, written_once
+from tallyspark.plans.inputs import latest_date, latest_day_lines, latest_stamp_text, line_rows, prepared, written_once
 from tallyspark.schema import COMMON_VIEWS, ROLE_SCOPE_COLUMN, ROLE_VIEWS
 from tallyspark.sources.tables import read_table
 
@@ -54,8 +54,7 @@ def filter_date_range_job(spark: SparkSession, data_dir: str, start: dt.date = d
 
 def filter_latest_day_job(spark: SparkSession, data_dir: str, rgm: str = "East") -> DataFrame:
     """Lines on the latest date of one region's lines."""
-    lines = prepared(spark, data_dir, within={"rgm": [rgm]})
-    return line_rows(agg.latest_day(filters.scope_single(lines, "RGM", rgm)))
+    return line_rows(filters.scope_single(latest_day_lines(spark, data_dir, within={"rgm": [rgm]}), "RGM", rgm))
 
 
 def filter_categories_job(spark: SparkSession, data_dir: str,
@@ -86,8 +85,7 @@ def kpi_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_day_kpi_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs on the latest invoice date."""
-    day = agg.latest_day(prepared(spark, data_dir))
-    return agg.kpi_snapshot(day, by=["inv_date"]).withColumnRenamed("inv_date", "snapshot_date")
+    return agg.kpi_snapshot(latest_day_lines(spark, data_dir), by=["inv_date"]).withColumnRenamed("inv_date", "snapshot_date")
 
 
 def daily_kpi_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +134,9 @@ def volume_comparison_job(spark: SparkSession, data_dir: str, start: dt.date | N
     The comparison reads the selected lines, not the windowed ones, so the
     range start plays no part; without an end the latest date is the anchor.
     """
-    return agg.volume_comparison(prepared(spark, data_dir), anchor=end)
+    anchor = end or latest_date(spark, data_dir)
+    week = filters.filter_date_range(prepared(spark, data_dir), anchor - dt.timedelta(days=6) if anchor else None, anchor)
+    return agg.volume_comparison(week, anchor=anchor)
 
 
 def daily_volume_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def _product_view(df: DataFrame) -> DataFrame:
 
 def default_dashboard_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admin's opening view: product report on the latest invoice date."""
-    return _product_view(agg.latest_day(prepared(spark, data_dir)))
+    return _product_view(latest_day_lines(spark, data_dir))
 
 
 def region_product_slice(spark: SparkSession, data_dir: str, rgm: str = "North",

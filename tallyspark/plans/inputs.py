@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.formatting import format_ist, parse_stamp
+from tallyspark.operators.aggregates import latest_day
 from tallyspark.operators.filters import raw_selection
 from tallyspark.operators.prepare import prepare_sales
 from tallyspark.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
 from tallyspark.session import apply_conf, job_folder
-from tallyspark.sources.sinks import read_snapshot
+from tallyspark.sources.snapshots import current_months, read_snapshot
 from tallyspark.sources.entitlements import load_entitlements
 from tallyspark.sources.tables import read_category_map, read_invoice_lines, read_table, table_path
 
@@ -70,6 +72,32 @@ def prepared(spark: SparkSession, data_dir: str, within: Mapping[str, Sequence[s
     return prepare_sales(raw, category_map(spark, data_dir))
 
 
+def latest_date(spark: SparkSession, data_dir: str) -> dt.date | None:
+    """The latest invoice date by the snapshot's commit; None without a snapshot or lines."""
+    root = spark.conf.get(_snapshot_setting(data_dir), None)
+    return max((m.last_date for m in current_months(spark, root).values()), default=None) if root else None
+
+
+def latest_day_lines(spark: SparkSession, data_dir: str, within: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Prepared lines of the latest day that has any ``within`` the chosen values.
+
+    A snapshot's commit names the latest day of the whole table.  With chosen
+    values, its months are tried from the newest until one has such lines, so
+    that the others are not read.
+    """
+    lines = prepared(spark, data_dir, within)
+    last = latest_date(spark, data_dir)
+    if last is None:
+        return latest_day(lines)
+    if not within:
+        return lines.where((F.col("inv_month") == f"{last:%Y-%m}") & (F.col("inv_date") == F.lit(last)))
+    for month in reversed(current_months(spark, spark.conf.get(_snapshot_setting(data_dir)))):
+        part = lines.where(F.col("inv_month") == month)
+        if not part.isEmpty():
+            return latest_day(part)
+    return lines
+
+
 def written_once(df: DataFrame, job_name: str) -> DataFrame:
     """``df`` written to a new job folder and read back, for jobs that use it several times."""
     path = f"{job_folder(df.sparkSession, job_name)}/rows"
@@ -93,4 +121,5 @@ def latest_stamp_text(spark: SparkSession, data_dir: str) -> Column:
     return runs.agg(format_ist(F.max(parse_stamp(F.col("mdtm"))))).scalar()
 
 
-__all__ = ["raw_lines", "category_map", "prepared", "line_rows", "written_once", "entitlements", "latest_stamp_text", "use_snapshot"]
+__all__ = ["raw_lines", "category_map", "prepared", "line_rows", "written_once", "entitlements", "latest_stamp_text", "use_snapshot",
+           "latest_date", "latest_day_lines"]

@@ -11,7 +11,7 @@ from tallyspark.operators import prepare as prep
 from tallyspark.operators.prepare import prepare_sales
 from tallyspark.plans.inputs import category_map, line_rows, prepared, raw_lines
 from tallyspark.session import job_folder
-from tallyspark.sources import sinks
+from tallyspark.sources import snapshots
 from tallyspark.sources.tables import read_table, source_freshness, table_path
 
 
@@ -91,9 +91,19 @@ def refresh_prepared_snapshot(spark: SparkSession, data_dir: str, table_root: st
     raw = raw_lines(spark, data_dir)
     stamp = source_freshness(spark.read.parquet(table_path(data_dir, "invoice_lines"))).first()["modified_at"]
     table = prepare_sales(raw, category_map(spark, data_dir))
-    sinks.write_snapshot(table, table_root, source_modified_at=stamp,
-                         side_tables={"quarantine": prep.quarantine_undated_lines(raw)})
-    return sinks.read_snapshot(spark, table_root, table.schema)
+    snapshots.write_snapshot(table, table_root, source_modified_at=stamp,
+                             side_tables={"quarantine": prep.quarantine_undated_lines(raw)})
+    return snapshots.read_snapshot(spark, table_root, table.schema)
+
+
+def refresh_changed_months(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
+    """Bring the prepared table up to date with the extract, writing only the months whose lines changed.
+
+    Returns each month's lines before and after, and whether it changed.
+    """
+    stamp = source_freshness(spark.read.parquet(table_path(data_dir, "invoice_lines"))).first()["modified_at"]
+    table = prepare_sales(raw_lines(spark, data_dir), category_map(spark, data_dir))
+    return snapshots.update_snapshot(table, table_root, source_modified_at=stamp)
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyspark.operators import aggregates as agg
 from tallyspark.plans import exports, preparation
 from tallyspark.plans.inputs import prepared
 from tallyspark.schema import PREPARED_COLUMNS, REPORT_LABELS
-from tallyspark.sources import sinks
+from tallyspark.sources import sinks, snapshots
 
 
 def test_report_csvs_round_trip(spark, sf001, scratch):
@@ -47,8 +47,9 @@ def test_snapshot_replaces_atomically(spark, sf0001, scratch):
     n = first.count()
     assert set(first.columns) == set(PREPARED_COLUMNS) | {"inv_month"}
     # A run that writes rows but stops before committing leaves the current snapshot in place.
-    sinks.with_month(prepared(spark, sf0001)).limit(3).write.parquet(f"{scratch}/snapshots/run=stopped")
-    assert sinks.read_snapshot(spark, scratch, prepared(spark, sf0001).schema).count() == n
+    stopped = snapshots.with_month(prepared(spark, sf0001)).limit(3).withColumn("run", F.lit("stopped"))
+    stopped.write.mode("append").partitionBy("inv_month", "run").parquet(f"{scratch}/months")
+    assert snapshots.read_snapshot(spark, scratch, prepared(spark, sf0001).schema).count() == n
     second = preparation.refresh_prepared_snapshot(spark, sf0001, table_root=scratch)
     assert second.count() == n
     assert second.where(F.col("inv_month") != F.date_format("inv_date", "yyyy-MM")).count() == 0
