@@ -11,12 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyspark.session import ship_package
 from tallyspark.schema import ADMIN_ROLES, ASSIGNABLE_ROLES, HIERARCHY, PROTECTED_USER, ROLE_SCOPE_COLUMN
 
 ALL = "*"
@@ -127,112 +124,85 @@ def stale_grants(users: DataFrame, prepared: DataFrame) -> DataFrame:
 
 # --- Entitlement changes -------------------------------------------------------
 
-CHANGE_RESULT_SCHEMA = T.StructType([
-    T.StructField("record", T.StringType()),
-    T.StructField("username", T.StringType()),
-    T.StructField("display_name", T.StringType()),
-    T.StructField("role", T.StringType()),
-    T.StructField("grants", T.ArrayType(T.StringType())),
-    T.StructField("change_id", T.LongType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
+START = "start"
 
-ACTIONS = ("add", "edit", "delete")
 
+def _in_order() -> list[Column]:
+    return [F.col("change_id").asc_nulls_first(), *map(F.col, ("changed_at", "action", "display_name", "role", "grants"))]
 
-def _empty(value) -> bool:
-    return value is None or (isinstance(value, float) and pd.isna(value)) or value == ""
 
+def change_key(action: Column, username: Column) -> Column:
+    """The user that a change is about: adds act on the lower-cased name."""
+    return F.when(action == "add", F.lower(username)).otherwise(username)
 
-def _grants_list(value):
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return [None if v is None else str(v) for v in value]
 
+def judged_changes(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
+    """Starting users and changes in order, each change with the ``reason`` it is refused for, null if it applies.
 
-def apply_user_changes(events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one username's changes, in change_id order, on its current row.
-
-    ``events`` holds at most one current row (record 'user') and the changes
-    aimed at that username.  Returns the final row, if any, and one
-    'rejected' row per refused change.
-    """
-    current = None
-    initial = events[events["record"] == "user"]
-    if len(initial):
-        row = initial.iloc[0]
-        current = {"username": row["username"], "display_name": row["display_name"],
-                   "role": row["role"], "grants": _grants_list(row["grants"])}
-    changes = events[events["record"] == "change"].sort_values("change_id", kind="stable")
-    out = []
-    for _, ch in changes.iterrows():
-        action, reason = ch["action"], None
-        username = ch["username"]
-        if action not in ACTIONS:
-            reason = "unknown action"
-        elif action == "add":
-            if _empty(username) or _empty(ch["display_name"]):
-                reason = "blank username or name"
-            elif ch["role"] not in ASSIGNABLE_ROLES:
-                reason = "role not assignable"
-            elif current is not None:
-                reason = "user already exists"
-            else:
-                current = {"username": str(username).lower(), "display_name": ch["display_name"], "role": ch["role"],
-                           "grants": None if ch["role"] == "ADMIN" else _grants_list(ch["grants"])}
-        elif action == "edit":
-            if current is None:
-                reason = "unknown user"
-            elif username == PROTECTED_USER:
-                reason = "protected user"
-            elif ch["role"] not in ASSIGNABLE_ROLES:
-                reason = "role not assignable"
-            else:
-                current = {"username": current["username"], "display_name": ch["display_name"], "role": ch["role"],
-                           "grants": None if ch["role"] == "ADMIN" else _grants_list(ch["grants"])}
-        else:
-            if current is None:
-                reason = "unknown user"
-            elif username == PROTECTED_USER:
-                reason = "protected user"
-            else:
-                current = None
-        if reason is not None:
-            out.append({"record": "rejected", "username": username, "display_name": ch["display_name"],
-                        "role": ch["role"], "grants": _grants_list(ch["grants"]),
-                        "change_id": int(ch["change_id"]), "action": action, "reason": reason})
-    if current is not None:
-        out.append({"record": "user", **current, "change_id": None, "action": None, "reason": None})
-    return pd.DataFrame(out, columns=[f.name for f in CHANGE_RESULT_SCHEMA.fields])
-
-
-def entitlement_change_results(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
-    """Final user rows and rejected changes, computed per username in parallel.
-
-    A change only ever affects the row of its own username (adds act on the
-    lower-cased name), so changes are grouped by that key and replayed in
-    change_id order inside each group.  A group holds one user's history,
-    never the whole change log.
+    Whether a change applies depends on those before it only through the
+    question whether the user exists.  The last well-formed add or delete
+    answers that, whether it was applied or not, so one window over each user's
+    changes is enough.  ``user`` names the user that a row is about.
     """
-    ship_package(entitlements.sparkSession)
-    current = entitlements.select(
-        F.col("username").alias("_key"), F.lit("user").alias("record"), "username", "display_name", "role",
-        "grants", F.lit(None).cast("bigint").alias("change_id"), F.lit(None).cast("string").alias("action"),
+    start = entitlements.select(
+        F.lit(None).cast("bigint").alias("change_id"), F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(START).alias("action"), "username", "display_name", "role", "grants",
     )
+    changed_at = F.col("changed_at") if "changed_at" in changes.columns else F.lit(None)
     queued = changes.select(
-        F.when(F.col("action") == "add", F.lower("username")).otherwise(F.col("username")).alias("_key"),
-        F.lit("change").alias("record"), "username", "display_name", "role",
-        F.col("grants").cast("array<string>").alias("grants"), F.col("change_id").cast("bigint"), "action",
+        F.col("change_id").cast("bigint").alias("change_id"), changed_at.cast("timestamp").alias("changed_at"),
+        F.coalesce("action", F.lit("")).alias("action"), "username", "display_name", "role",
+        F.col("grants").cast("array<string>").alias("grants"),
+    )
+    action, name = F.col("action"), F.col("username")
+    blank = (F.coalesce(name, F.lit("")) == "") | (F.coalesce("display_name", F.lit("")) == "")
+    wrong_role = ~F.coalesce(F.col("role").isin(ASSIGNABLE_ROLES), F.lit(False))
+    protected = F.coalesce(name == PROTECTED_USER, F.lit(False))
+    exists_after = (
+        F.when((action == START) | ((action == "add") & ~blank & ~wrong_role), F.lit(True))
+        .when((action == "delete") & ~protected, F.lit(False))
+    )
+    earlier = Window.partitionBy("user").orderBy(*_in_order()).rowsBetween(Window.unboundedPreceding, -1)
+    exists = F.coalesce(F.last(exists_after, ignorenulls=True).over(earlier), F.lit(False))
+    on_existing = F.when(~F.col("_exists"), F.lit("unknown user")).when(protected, F.lit("protected user"))
+    reason = (
+        F.when(action == START, F.lit(None))
+        .when(~action.isin("add", "edit", "delete"), F.lit("unknown action"))
+        .when(action == "add", F.when(blank, F.lit("blank username or name")).when(wrong_role, F.lit("role not assignable"))
+              .when(F.col("_exists"), F.lit("user already exists")))
+        .when(action == "edit", F.coalesce(on_existing, F.when(wrong_role, F.lit("role not assignable"))))
+        .otherwise(on_existing)
     )
-    return current.unionByName(queued).groupBy("_key").applyInPandas(apply_user_changes, CHANGE_RESULT_SCHEMA)
+    rows = start.unionByName(queued).withColumn("user", change_key(action, name))
+    return rows.withColumn("_exists", exists).withColumn("reason", reason).drop("_exists")
 
 
-def apply_entitlement_changes(entitlements: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge queued add/edit/delete changes; returns (new table, rejected changes)."""
-    results = entitlement_change_results(entitlements, changes)
-    table = results.where(F.col("record") == "user").select("username", "display_name", "role", "grants")
-    rejected = results.where(F.col("record") == "rejected").select(
+def entitlement_states(judged: DataFrame) -> DataFrame:
+    """Every state that a user was in, numbered for each user, and when it began and ended.
+
+    ``current`` tells the states still in force.  Starting states have no
+    ``valid_from``, those in force no ``valid_to``.
+    """
+    in_order = Window.partitionBy("user").orderBy(*_in_order())
+    applied = judged.where(F.col("reason").isNull()).withColumns({
+        "valid_to": F.lead("changed_at").over(in_order), "current": F.lead(F.lit(False), 1, True).over(in_order),
+        "state_no": F.count_if(F.col("action") != "delete").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
+    })
+    grants = F.when((F.col("action") == START) | (F.col("role") != "ADMIN"), F.col("grants"))
+    return applied.where(F.col("action") != "delete").select(
+        F.col("user").alias("username"), "state_no", "display_name", "role", grants.alias("grants"),
+        F.col("changed_at").alias("valid_from"), "valid_to", "current",
+    )
+
+
+def rejected_changes(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select(
         "change_id", "action", "username", "display_name", "role", "grants", "reason"
     )
-    return table, rejected
+
+
+def apply_entitlement_changes(entitlements: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge queued add/edit/delete changes in ``change_id`` order; returns (new table, rejected changes)."""
+    judged = judged_changes(entitlements, changes)
+    table = entitlement_states(judged).where("current").select("username", "display_name", "role", "grants")
+    return table, rejected_changes(judged)

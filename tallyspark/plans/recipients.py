@@ -63,6 +63,12 @@ def apply_entitlement_changes_job(spark: SparkSession, data_dir: str, out_dir: s
     return spark.read.parquet(f"{out_dir}/users")
 
 
+def entitlement_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name, role and grants each user held from when to when."""
+    judged = access.judged_changes(entitlements(spark, data_dir), read_table(spark, data_dir, "entitlement_changes"))
+    return access.entitlement_states(judged).drop("current")
+
+
 def _all_users_report(spark: SparkSession, data_dir: str, compute) -> DataFrame:
     return access.per_user(prepared(spark, data_dir), entitlements(spark, data_dir), compute)
 

@@ -73,25 +73,3 @@ def job_folder(spark: SparkSession, job_name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
-
-
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
-
-    Needed only where Python runs inside tasks (grouped pandas functions).
-    The package is zipped once per application and added with ``addPyFile``.
-    """
-    import shutil
-
-    app_id = spark.sparkContext.applicationId
-    if app_id in _shipped:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="tallyspark-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "tallyspark"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
-    spark.sparkContext.addPyFile(archive)
-    _shipped.add(app_id)

@@ -1,29 +1,24 @@
 """Entitlement changes applied as they are submitted.
 
-Changes carry increasing ids in submission order and a submission time.  With
-a bound on how late a change can arrive, every change submitted at or before
-``latest submission seen - lateness`` is known, and so are all changes with
-smaller ids.  Each micro-batch therefore applies exactly the pending changes
-up to that frontier, in id order, and keeps the rest pending.  Draining at
-shutdown applies whatever is still pending.
-
-A change that arrives later than the bound allows must not be applied out of
-order, so each batch replays every affected user's whole known history from
-the starting table, in id order.  The table is therefore always the result
-of applying the known changes in id order, however they arrived.  A user's
-history is a handful of rows, so the replay stays small.
+Changes may arrive in any order and however late.  After every micro-batch the
+user table is what the changes received so far give in id order.  For that, all
+changes are kept, and the users that a batch is about are worked out anew from
+the starting table and all their changes.  Other users keep their rows.
+
+The changes of each batch are added to those before.  The user table and the
+rejected changes are written in full, which is a row for each user or refusal.
+One commit covers them all, so a batch that was cut short leaves no trace, and
+a batch that is repeated after a restart gives the same tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.operators.access import apply_entitlement_changes
+from tallyspark.operators.access import change_key, entitlement_states, judged_changes, rejected_changes
 from tallyspark.streaming import versions
 
 CHANGE_SCHEMA = T.StructType([
@@ -42,110 +37,69 @@ USER_SCHEMA = T.StructType([
     T.StructField("grants", T.ArrayType(T.StringType())),
 ])
 REJECTED_SCHEMA = T.StructType([
-    T.StructField("change_id", T.LongType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("username", T.StringType()),
-    T.StructField("display_name", T.StringType()),
-    T.StructField("role", T.StringType()),
-    T.StructField("grants", T.ArrayType(T.StringType())),
-    T.StructField("reason", T.StringType()),
-    T.StructField("_key", T.StringType()),
+    *(f for f in CHANGE_SCHEMA.fields if f.name != "changed_at"), T.StructField("reason", T.StringType()),
 ])
-SEEN_SCHEMA = T.StructType([T.StructField("latest_seen", T.TimestampType())])
-
-
-def _paths(root: str) -> dict[str, str]:
-    return {k: f"{root}/{k}" for k in ("users", "pending", "applied", "rejected", "seen")}
 
 
-def _change_key():
-    return F.when(F.col("action") == "add", F.lower("username")).otherwise(F.col("username"))
+def _read(spark: SparkSession, root: str, name: str, schema: T.StructType, version: int | None) -> DataFrame:
+    """One version of a table that is written in full, or an empty table."""
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(versions.version_path(f"{root}/{name}", version))
 
 
 def initialise(users: DataFrame, root: str) -> None:
-    """Write the starting user table as version 0 unless one exists."""
-    p = _paths(root)
+    """Write the starting user table, unless there is one."""
     spark = users.sparkSession
-    if versions.latest_version(spark, p["users"]) is None:
-        versions.write_version(users.select(*[f.name for f in USER_SCHEMA.fields]), p["users"], 0)
+    if versions.latest_version(spark, root) is None:
+        users.select(*USER_SCHEMA.names).write.mode("overwrite").parquet(versions.version_path(f"{root}/users", 0))
+        versions.commit(spark, root, 0)
 
 
-def apply_ready(spark: SparkSession, root: str, arrived: DataFrame, version: int,
-                lateness: dt.timedelta, drain: bool = False) -> None:
-    """Add arrived changes to the pending set and apply those up to the frontier.
+def apply_batch(spark: SparkSession, root: str, arrived: DataFrame, version: int) -> None:
+    """Bring the tables up to date with newly arrived changes, as ``version``.
 
-    Writes version ``version`` of the user table, the pending and applied
-    change sets, the rejected changes and the latest submission time seen.
-    Reading only versions older than ``version`` makes a replayed batch
-    idempotent.
+    Only older versions are read, so a repeated batch gives the same result.
     """
-    p = _paths(root)
-    initial = versions.read_exact(spark, p["users"], USER_SCHEMA, 0)
-    users = versions.read_version(spark, p["users"], USER_SCHEMA, before=version)
-    pending = versions.read_version(spark, p["pending"], CHANGE_SCHEMA, before=version)
-    applied = versions.read_version(spark, p["applied"], CHANGE_SCHEMA, before=version)
-    rejected_before = versions.read_version(spark, p["rejected"], REJECTED_SCHEMA, before=version)
-    seen_before = versions.read_version(spark, p["seen"], SEEN_SCHEMA, before=version)
-    everything = pending.unionByName(arrived.select(*[f.name for f in CHANGE_SCHEMA.fields])).persist()
-    try:
-        latest_seen = seen_before.select("latest_seen").unionByName(
-            everything.select(F.col("changed_at").alias("latest_seen"))
-        ).agg(F.max("latest_seen").alias("latest_seen"))
-        if drain:
-            ready_cond = F.lit(True)
-        else:
-            frontier = latest_seen.select(F.col("latest_seen") - F.lit(lateness)).scalar()
-            ready_cond = F.coalesce(F.col("changed_at") <= frontier, F.lit(False))
-        ready = everything.where(ready_cond)
-        waiting = everything.where(~ready_cond)
-        history = applied.unionByName(ready)
-        affected = ready.select(_change_key().alias("_key")).distinct()
-        replayed, rejected = apply_entitlement_changes(
-            initial.join(affected, initial["username"].eqNullSafe(affected["_key"]), "left_semi"),
-            history.join(affected, _change_key().eqNullSafe(affected["_key"]), "left_semi"),
-        )
-        kept = users.join(affected, users["username"].eqNullSafe(affected["_key"]), "left_anti")
-        rejected = rejected.withColumn("_key", _change_key())
-        rejected_kept = rejected_before.join(affected, "_key", "left_anti")
-        versions.write_version(kept.unionByName(replayed), p["users"], version)
-        versions.write_version(rejected_kept.unionByName(rejected), p["rejected"], version)
-        versions.write_version(history, p["applied"], version)
-        versions.write_version(waiting, p["pending"], version)
-        versions.write_version(latest_seen, p["seen"], version)
-    finally:
-        everything.unpersist()
-
-
-def start_entitlement_stream(spark: SparkSession, source: str, root: str, checkpoint_dir: str,
-                             lateness: dt.timedelta = dt.timedelta(days=1), available_now: bool = True,
+    last = versions.latest_version(spark, root, before=version)
+    write = lambda df, name: df.write.mode("overwrite").parquet(versions.version_path(f"{root}/{name}", version))
+    arrived.select(*CHANGE_SCHEMA.names).write.mode("overwrite").parquet(f"{root}/changes/batch={version}")
+    with_batch = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    changes = spark.read.schema(with_batch).parquet(f"{root}/changes").where(F.col("batch") <= version)
+    key = change_key(F.col("action"), F.col("username"))
+    about = changes.where(F.col("batch") == version).select(key.alias("_user")).distinct()
+    of_these = lambda df, name, how: df.join(about, name.eqNullSafe(F.col("_user")), how)
+    judged = judged_changes(of_these(_read(spark, root, "users", USER_SCHEMA, 0), F.col("username"), "left_semi"),
+                            of_these(changes, key, "left_semi"))
+    users = of_these(_read(spark, root, "users", USER_SCHEMA, last), F.col("username"), "left_anti")
+    rejected = of_these(_read(spark, root, "rejected", REJECTED_SCHEMA, last or None), key, "left_anti")
+    write(users.unionByName(entitlement_states(judged).where("current").select(*USER_SCHEMA.names)), "users")
+    write(rejected.unionByName(rejected_changes(judged)), "rejected")
+    versions.commit(spark, root, version)
+
+
+def start_entitlement_stream(spark: SparkSession, source: str, root: str, checkpoint_dir: str, available_now: bool = True,
                              interval: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream change files from ``source`` into the versioned user table under ``root``.
+    """Stream change files from ``source`` into the user table under ``root``.
 
     Call ``initialise`` first.  Version n+1 of the tables belongs to micro-batch n.
     """
     reader = spark.readStream.schema(CHANGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = reader.parquet(source)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_ready(batch.sparkSession, root, batch, batch_id + 1, lateness)
+        apply_batch(batch.sparkSession, root, batch, batch_id + 1)
 
-    writer = changes.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(per_batch)
+    writer = reader.parquet(source).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(per_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def drain(spark: SparkSession, root: str) -> None:
-    """Apply every pending change (for example at shutdown, once the source is complete)."""
-    last = versions.latest_version(spark, f"{root}/users") or 0
-    apply_ready(spark, root, spark.createDataFrame([], CHANGE_SCHEMA), last + 1, dt.timedelta(0), drain=True)
-
-
 def current_users(spark: SparkSession, root: str) -> DataFrame:
-    return versions.read_version(spark, f"{root}/users", USER_SCHEMA)
+    return _read(spark, root, "users", USER_SCHEMA, versions.latest_version(spark, root))
 
 
 def rejected_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected change among those applied so far."""
-    return versions.read_version(spark, f"{root}/rejected", REJECTED_SCHEMA).drop("_key")
+    """Every refused change among those received so far."""
+    return _read(spark, root, "rejected", REJECTED_SCHEMA, versions.latest_version(spark, root) or None)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
@@ -22,18 +23,15 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/v={version:012d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r["version"] for r in rows if r["version"] is not None)
-
-
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+    """The newest committed version under ``root``, older than ``before`` if given."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.where(F.lit(before is None) | (F.col("version") < (before or 0))).agg(F.max("version")).first()[0]
 
 
 def read_version(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -44,18 +42,15 @@ def read_version(spark: SparkSession, root: str, schema: T.StructType, before: i
     return spark.read.schema(schema).parquet(version_path(root, v))
 
 
-def read_exact(spark: SparkSession, root: str, schema: T.StructType, version: int) -> DataFrame:
-    """One specific committed version, or an empty table if it was never committed."""
-    if version not in committed_versions(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, version))
+def commit(spark: SparkSession, root: str, version: int) -> None:
+    """Record that version n is complete."""
+    spark.createDataFrame([(version,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/commits")
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write version n in full, then record it in the commit log."""
     df.write.mode("overwrite").parquet(version_path(root, version))
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/commits")
+    commit(df.sparkSession, root, version)
 
 
 def upsert_version(updates: DataFrame, root: str, keys: Sequence[str], version: int) -> None:
@@ -66,4 +61,4 @@ def upsert_version(updates: DataFrame, root: str, keys: Sequence[str], version:
     write_version(kept.unionByName(updates), root, version)
 
 
-__all__ = ["committed_versions", "latest_version", "read_version", "read_exact", "write_version", "upsert_version"]
+__all__ = ["latest_version", "read_version", "version_path", "commit", "write_version", "upsert_version"]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tallyspark.operators.access import apply_entitlement_changes
+from tallyspark.plans.recipients import entitlement_history_job
 from tallyspark.schema import ASSIGNABLE_ROLES
 from tallyspark.sources.entitlements import invalid_grant_rows, load_entitlements
 from tallyspark.sources.tables import read_table
+from tallyspark.streaming import entitlement_stream as stream
 
 
 def test_grant_json_forms(spark):
@@ -95,3 +99,48 @@ def test_merge_edge_cases(spark):
     assert got == {"superadmin": ("Root", "SUPER_ADMIN", None), "newuser": ("N", "ADMIN", None),
                    " ": ("Blank", "SO", ["S4"]), "u1": ("Back", "DSM", [])}
     assert sorted(r.change_id for r in rejected.collect()) == [2, 3, 4, 5, 7, 8, 10]
+
+
+def test_history_follows_a_replay(spark, sf001):
+    start = load_entitlements(read_table(spark, sf001, "user_accounts")).collect()
+    changes = sorted(read_table(spark, sf001, "entitlement_changes").collect(), key=lambda c: c.change_id)
+    users = {r.username: (r.display_name, r.role, r.grants) for r in start}
+    want = {name: [[*row, None, None]] for name, row in users.items()}
+    for i, change in enumerate(changes):
+        name = change.username.lower() if change.action == "add" and change.username else change.username
+        after, rejected = replay(users, [change.asDict()])
+        if rejected:
+            continue
+        if name in users:
+            want[name][-1][-1] = change.changed_at
+        if name in after:
+            want.setdefault(name, []).append([*after[name], change.changed_at, None])
+        users = after
+    got = {}
+    for r in entitlement_history_job(spark, sf001).orderBy("username", "state_no").collect():
+        got.setdefault(r.username, []).append([r.display_name, r.role, r.grants, r.valid_from, r.valid_to])
+        assert r.state_no == len(got[r.username])
+    assert got == want and {name for name, states in got.items() if states[-1][-1] is None} == set(users)
+
+
+def test_stream_is_right_after_every_batch(spark, sf001, scratch):
+    start = load_entitlements(read_table(spark, sf001, "user_accounts"))
+    rows = read_table(spark, sf001, "entitlement_changes").collect()
+    random.Random(9).shuffle(rows)
+    batches = [rows[i : i + 60] for i in range(0, len(rows), 60)]
+    stream.initialise(start, scratch)
+    initial = {r.username: (r.display_name, r.role, r.grants) for r in start.collect()}
+    frame = lambda batch: spark.createDataFrame(batch, stream.CHANGE_SCHEMA)
+
+    def check(received):
+        users, rejected = replay(initial, [r.asDict() for r in received])
+        assert {r.username: (r.display_name, r.role, r.grants) for r in stream.current_users(spark, scratch).collect()} == users
+        assert sorted(r.change_id for r in stream.rejected_log(spark, scratch).collect()) == sorted(rejected)
+
+    received = []
+    for number, batch in enumerate(batches):
+        stream.apply_batch(spark, scratch, frame(batch), number + 1)
+        received += batch
+        check(received)
+    stream.apply_batch(spark, scratch, frame(batches[-1]), len(batches))  # as after a restart
+    check(received)

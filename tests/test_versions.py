@@ -24,7 +24,7 @@ def test_replayed_batch_gives_the_same_table(spark, scratch):
     first = _table(spark, scratch)
     versions.upsert_version(update, scratch, ["day"], 1)
     assert _table(spark, scratch) == first == [("a", 3), ("b", 1)]
-    assert versions.committed_versions(spark, scratch) == [0, 1]
+    assert versions.latest_version(spark, scratch) == 1 and versions.latest_version(spark, scratch, before=1) == 0
 
 
 def test_uncommitted_version_is_never_read(spark, scratch):
