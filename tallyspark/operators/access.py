@@ -9,11 +9,12 @@ cross join, no OR condition and no shuffle of the lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.measures import tonnes_of
 from tallyspark.schema import ADMIN_ROLES, ASSIGNABLE_ROLES, HIERARCHY, PROTECTED_USER, ROLE_SCOPE_COLUMN
 
 ALL = "*"
@@ -69,28 +70,87 @@ def scope_by_entitlements(prepared: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def scoped_lines(prepared: DataFrame, users: DataFrame) -> DataFrame:
-    """Lines paired with the non-admin users who may see them."""
+    """Lines, or sums of lines, paired with the non-admin users who may see them."""
     pairs = pair_with_users(prepared, grant_keys(users), include_all=False)
     return pairs.select("username", *prepared.columns)
 
 
-def per_user(
-    prepared: DataFrame,
-    users: DataFrame,
-    compute: Callable[[DataFrame, Sequence[str]], DataFrame],
-) -> DataFrame:
+def summed(prepared: DataFrame, *columns: str) -> DataFrame:
+    """Lines summed by the sales hierarchy and ``columns``, under the columns' own names.
+
+    Reports over these sums equal those over the lines, as long as they group,
+    count or filter by nothing else.  There are far fewer sums than lines to
+    pair with users.
+    """
+    measures = [F.sum(c).alias(c) for c in ("qty_kg", "net_value", "qty_cases")]
+    return prepared.groupBy(*dict.fromkeys([*HIERARCHY, *columns])).agg(*measures, F.min("line_seq").alias("line_seq"))
+
+
+def for_admins(report: DataFrame, users: DataFrame) -> DataFrame:
+    """A report over all lines, copied to every admin.
+
+    A scalar subquery supplies the admins, whose list is small.
+    """
+    names = admin_keys(users).agg(F.sort_array(F.collect_list("username"))).scalar()
+    return report.withColumn("username", F.explode(names))
+
+
+def per_user(sums: DataFrame, users: DataFrame, compute: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
     """Run a report for every user's scope in one job.
 
-    Non-admin users get the report of their own lines, grouped by username.
-    The admin scope is the same for all admins, so it is computed once; each
-    of its rows is then copied to every admin by exploding the admin list,
-    which a scalar subquery supplies (the list of admin accounts is small).
+    ``sums`` are lines that have been ``summed``.  Non-admin users get the
+    report of their own scope, grouped by username.  The admin scope is the
+    same for all admins, so it is computed once.
+    """
+    own = compute(scoped_lines(sums, users), ["username"])
+    everything = compute(sums.withColumn("_scope", F.lit(ALL)), ["_scope"]).drop("_scope")
+    return own.unionByName(for_admins(everything, users).select(*own.columns))
+
+
+def per_user_latest_day(prepared: DataFrame, users: DataFrame, compute: Callable[[DataFrame, Sequence[str]], DataFrame],
+                        *columns: str) -> DataFrame:
+    """Run a report for every user over the latest day in their scope, ``snapshot_date``.
+
+    Each user's day comes from the latest day of every place in the hierarchy.
+    Users are then paired with the sums of that day alone.
+    """
+    days = prepared.groupBy(*HIERARCHY).agg(F.max("inv_date").alias("inv_date"))
+    latest = scoped_lines(days, users).groupBy("username").agg(F.max("inv_date").alias("inv_date"))
+    keys = grant_keys(users).join(latest, "username").withColumnsRenamed({"level": "_level", "value": "_value"})
+    sums = summed(prepared, "inv_date", *columns)
+    keyed = sums.select("*", F.inline(line_keys(include_all=False)).alias("_level", "_value"))
+    own = keyed.join(keys, ["_level", "_value", "inv_date"]).drop("_level", "_value")
+    whole = summed(prepared.where(F.col("inv_date") == prepared.agg(F.max("inv_date")).scalar()), "inv_date", *columns)
+    reports = compute(own, ["username", "inv_date"]), for_admins(compute(whole, ["inv_date"]), users)
+    return reports[0].unionByName(reports[1].select(*reports[0].columns)).withColumnRenamed("inv_date", "snapshot_date")
+
+
+# --- Distinct counts that can be merged --------------------------------------------
+
+
+def member_bitmaps(prepared: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The distinct values of some columns as bitmaps, for each place in the hierarchy.
+
+    Bitmaps of several places merge with OR, so exact distinct counts of any
+    scope need no lines.  ``columns`` maps a name for each count to its column.
+    Values are numbered within parts that a hash makes, those of one place
+    next to each other, so that a place fills few bitmaps.  Nulls do not count.
     """
-    own = compute(scoped_lines(prepared, users), ["username"])
-    everything = compute(prepared.withColumn("_scope", F.lit(ALL)), ["_scope"])
-    admin_names = admin_keys(users).agg(F.sort_array(F.collect_list("username"))).scalar()
-    shared = everything.withColumn("username", F.explode(admin_names)).drop("_scope")
-    return own.unionByName(shared.select(*own.columns))
+    parts = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = F.array(*(F.struct(F.lit(name).alias("name"), F.col(c).cast("string").alias("value")) for name, c in columns.items()))
+    members = prepared.select(*HIERARCHY, F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+    members = members.withColumn("part", F.pmod(F.xxhash64("name", "value"), F.lit(parts)))
+    home = F.min(F.struct(*HIERARCHY)).over(Window.partitionBy("part", "name", "value"))
+    number = F.dense_rank().over(Window.partitionBy("part").orderBy("name", "_home", "value")) - 1
+    placed = members.withColumn("_home", home).withColumn("_number", number.cast("long"))
+    return placed.groupBy(*HIERARCHY, "name", "part", F.bitmap_bucket_number("_number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_number")).alias("members"))
+
+
+def count_members(bitmaps: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Exact distinct counts from bitmaps, a column for each name."""
+    merged = bitmaps.groupBy(*by, "name", "part", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("members")).alias("_n"))
+    return merged.groupBy(*by).agg(*(F.sum(F.when(F.col("name") == name, F.col("_n")).otherwise(0)).alias(name) for name in names))
 
 
 def role_grant_values(users: DataFrame) -> DataFrame:
@@ -122,6 +182,28 @@ def stale_grants(users: DataFrame, prepared: DataFrame) -> DataFrame:
     return _grants_vs_data(users, prepared, "left_anti")
 
 
+def plain_name(name: Column) -> Column:
+    """A name without outer white space, in lower case. Inner white space and accents stay."""
+    return F.lower(F.btrim(name, F.lit(" \t\r\n")))
+
+
+def sales_hidden_by_spelling(prepared: DataFrame, users: DataFrame) -> DataFrame:
+    """Names in the data that a user has no grant for, but one that differs only in case or outer white space.
+
+    The user does not see these sales.  Lines are summed for each name before
+    names are compared with grants.
+    """
+    sums = [F.sum("lines").alias("lines"), F.sum("kg").alias("kg")]
+    places = prepared.groupBy(*HIERARCHY).agg(F.count(F.lit(1)).alias("lines"), F.sum("qty_kg").alias("kg"))
+    names = places.select("lines", "kg", F.inline(line_keys(include_all=False))).groupBy("level", "value").agg(*sums)
+    names = names.withColumn("plain", plain_name(F.col("value")))
+    grants = role_grant_values(users).withColumn("plain", plain_name(F.col("grant_value")))
+    alike = names.join(grants, ["level", "plain"]).groupBy("username", "value", "role", "lines", "kg").agg(
+        F.min("grant_value").alias("grant_value"), F.bool_or(F.col("grant_value") == F.col("value")).alias("granted"))
+    return alike.where(~F.col("granted")).select(
+        "username", F.col("value").alias("data_value"), "role", "grant_value", "lines", tonnes_of(F.col("kg")).alias("tonnes"))
+
+
 # --- Entitlement changes -------------------------------------------------------
 
 START = "start"

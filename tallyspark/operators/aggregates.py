@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.schema import FACETS, HIERARCHY, PERIODS, ROLE_SCOPE_COLUMN
 from tallyspark.session import checkpoint_root
+from tallyspark.sources.tables import DataError
 
 
 @dataclass(frozen=True)
@@ -161,13 +162,21 @@ def so_performance(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grouped_report(df, SO, by)
 
 
+def require_periods(df: DataFrame) -> None:
+    """Refuse lines from a sales file without periods."""
+    if "jc_period" not in df.columns:
+        raise DataError("period reports need the column jc_period, which the sales file lacks")
+
+
 def period_trend(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distributor tonnes by journey-cycle period as a wide table.
 
     One aggregation with a conditional sum per period (periods of different
     years merge); any period text outside 1..13 goes to ``jc_unknown``.
-    ``grand_total`` is the decimal total of all periods, in tonnes.
+    ``grand_total`` is the decimal total of all periods, in tonnes.  Lines
+    without a period column are refused.
     """
+    require_periods(df)
     keys = [*by, *TREND_KEYS]
     period = F.col("jc_period")
     sums = [F.sum(F.when(period == F.lit(p), F.col("qty_kg"))).alias(f"_p{p}") for p in PERIODS]
@@ -182,6 +191,29 @@ def period_trend(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def period_year_comparison(df: DataFrame) -> DataFrame:
+    """Tonnes of every manager in each journey-cycle period, beside the same period a year earlier.
+
+    Years begin in April, as the periods do.  A manager whose sales stopped
+    keeps a row with 0 tonnes for the year after.  Lines are summed once by the
+    whole hierarchy; each sum then counts for its year and, as the earlier
+    figure, for the next.
+    """
+    require_periods(df)
+    year = (F.year("inv_date") - (F.month("inv_date") < 4).cast("int")).alias("sales_year")
+    sums = df.groupBy(*HIERARCHY, "jc_period", year).agg(F.sum("qty_kg").alias("_kg"))
+    levels = F.array(*(F.struct(F.lit(c).alias("hierarchy_level"), F.col(c).alias("member_name")) for c in HIERARCHY))
+    keys = ["hierarchy_level", "member_name", "jc_period", "sales_year"]
+    members = sums.select("jc_period", "sales_year", "_kg", F.inline(levels)).groupBy(*keys).agg(F.sum("_kg").alias("_kg"))
+    earlier = F.col("_later") == 1
+    both = members.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("sales_year", F.col("sales_year") + F.col("_later"))
+    compared = both.groupBy(*keys).agg(
+        tonnes_of(F.sum(F.when(~earlier, F.col("_kg")))).alias("tonnes"),
+        F.when(F.bool_or(earlier), tonnes_of(F.sum(F.when(earlier, F.col("_kg"))))).alias("prior_tonnes"))
+    return compared.where(F.col("sales_year") <= df.agg(F.max(year)).scalar()).withColumn(
+        "ratio", F.try_divide("tonnes", "prior_tonnes"))
+
+
 def kpi_columns() -> list[Column]:
     return [
         tonnes_of(F.sum("qty_kg")).alias("total_tonnes"),

@@ -16,7 +16,7 @@ from tallyspark.functions import formatting as fmt
 from tallyspark.functions.measures import tonnes_of, value_of
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import checks, filters, render
-from tallyspark.plans.inputs import latest_date, latest_day_lines, latest_stamp_text, line_rows, prepared, written_once
+from tallyspark.plans.inputs import latest_date, latest_day_lines, latest_stamp_text, line_rows, prepared, with_periods, written_once
 from tallyspark.schema import COMMON_VIEWS, ROLE_SCOPE_COLUMN, ROLE_VIEWS
 from tallyspark.sources.tables import read_table
 
@@ -168,18 +168,23 @@ def so_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.period_trend(prepared(spark, data_dir))
+    return agg.period_trend(with_periods(spark, data_dir))
 
 
 def period_trend_for_categories_job(spark: SparkSession, data_dir: str,
                                     start: dt.date = dt.date(2025, 4, 1), end: dt.date = dt.date(2026, 3, 31),
                                     categories: Sequence[str] | None = ("Staples", "Edible Oil")) -> DataFrame:
     """The trend view for chosen categories within a date range."""
-    df = filters.filter_date_range(prepared(spark, data_dir), start, end)
+    df = filters.filter_date_range(with_periods(spark, data_dir), start, end)
     df = filters.filter_categories(df, None if categories is None else list(categories))
     return agg.period_trend(df)
 
 
+def period_year_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every manager's tonnes by period, beside those of the year before."""
+    return agg.period_year_comparison(with_periods(spark, data_dir))
+
+
 def sku_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's product groups in first-seen order, and how many."""
     return agg.sku_lists(agg.with_codes(prepared(spark, data_dir)), ["bp_code"])
@@ -194,7 +199,7 @@ def ranked_product_performance_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def ranked_period_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributor trend totals in display order with their position."""
-    trend = agg.period_trend(prepared(spark, data_dir)).select("bp_name", "bp_code", "grand_total")
+    trend = agg.period_trend(with_periods(spark, data_dir)).select("bp_name", "bp_code", "grand_total")
     ranked = agg.rank_by_tonnes(trend, ["bp_name", "bp_code"], bounded=False, measure="grand_total")
     return ranked.select("display_rank", "bp_name", "bp_code", "grand_total")
 

@@ -16,7 +16,7 @@ from tallyspark.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
 from tallyspark.session import apply_conf, job_folder
 from tallyspark.sources.snapshots import current_months, read_snapshot
 from tallyspark.sources.entitlements import load_entitlements
-from tallyspark.sources.tables import read_category_map, read_invoice_lines, read_table, table_path
+from tallyspark.sources.tables import conform_schema, read_category_map, read_invoice_lines, read_table, table_path
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,15 @@ def _snapshot_setting(data_dir: str) -> str:
     return f"tallyspark.snapshot.{data_dir.rstrip('/')}"
 
 
+def with_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared sales table for period reports, without the period column if the extract has none."""
+    lines = prepared(spark, data_dir)
+    if spark.conf.get(_snapshot_setting(data_dir), None):
+        return lines
+    has_periods = "jc_period" in conform_schema(read_table(spark, data_dir, "invoice_lines")).columns
+    return lines if has_periods else lines.drop("jc_period")
+
+
 def prepared(spark: SparkSession, data_dir: str, within: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """The prepared sales table: the committed snapshot if one is configured.
 
@@ -122,4 +131,4 @@ def latest_stamp_text(spark: SparkSession, data_dir: str) -> Column:
 
 
 __all__ = ["raw_lines", "category_map", "prepared", "line_rows", "written_once", "entitlements", "latest_stamp_text", "use_snapshot",
-           "latest_date", "latest_day_lines"]
+           "latest_date", "latest_day_lines", "with_periods"]

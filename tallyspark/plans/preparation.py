@@ -12,7 +12,7 @@ from tallyspark.operators.prepare import prepare_sales
 from tallyspark.plans.inputs import category_map, line_rows, prepared, raw_lines
 from tallyspark.session import job_folder
 from tallyspark.sources import snapshots
-from tallyspark.sources.tables import read_table, source_freshness, table_path
+from tallyspark.sources.tables import conform_schema, read_extract, read_parquet, read_table, source_freshness, table_path
 
 
 def prepare_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,22 @@ def prepare_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw extract under the conformed names, values and types as read."""
-    return raw_lines(spark, data_dir)
+    """The raw extract under the conformed names, values, types and columns as read."""
+    return conform_schema(read_parquet(spark, table_path(data_dir, "invoice_lines"), "sales file"))
+
+
+def prepare_extract(spark: SparkSession, path: str, category_map: DataFrame | None, out_dir: str | None = None) -> DataFrame:
+    """Prepare a sales file that may lack line numbers and optional columns.
+
+    The prepared lines are written with the file's own columns only.  Those
+    returned have line numbers as well, which reports need for the order of
+    products.
+    """
+    lines = prepare_sales(read_extract(spark, path), category_map)
+    numbered = "line_seq" in read_parquet(spark, path, "sales file").columns
+    written = lines if numbered else lines.drop("line_seq")
+    written.write.mode("errorifexists").parquet(out_dir or f"{job_folder(spark, 'prepared_extract')}/lines")
+    return lines
 
 
 def parse_invoice_date_job(spark: SparkSession, data_dir: str) -> DataFrame:

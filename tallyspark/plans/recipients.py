@@ -13,7 +13,7 @@ from tallyspark.functions import formatting as fmt
 from tallyspark.operators import access, render
 from tallyspark.operators import aggregates as agg
 from tallyspark.plans.inputs import entitlements, latest_stamp_text, line_rows, prepared
-from tallyspark.schema import ROLE_FACETS
+from tallyspark.schema import FACETS, ROLE_FACETS
 from tallyspark.session import job_folder
 from tallyspark.sources.entitlements import invalid_grant_rows
 from tallyspark.sources.tables import read_table
@@ -48,6 +48,11 @@ def stale_grants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.stale_grants(entitlements(spark, data_dir), prepared(spark, data_dir))
 
 
+def sales_hidden_by_spelling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that users miss because a name differs from their grant in case or outer white space."""
+    return access.sales_hidden_by_spelling(prepared(spark, data_dir), entitlements(spark, data_dir))
+
+
 def apply_entitlement_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the queued changes; write the new snapshot and the rejected changes.
 
@@ -69,33 +74,43 @@ def entitlement_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.entitlement_states(judged).drop("current")
 
 
-def _all_users_report(spark: SparkSession, data_dir: str, compute) -> DataFrame:
-    return access.per_user(prepared(spark, data_dir), entitlements(spark, data_dir), compute)
+def _grouped_report_job(spark: SparkSession, data_dir: str, spec: agg.ReportSpec) -> DataFrame:
+    sums = access.summed(prepared(spark, data_dir), *report_columns(spec))
+    return access.per_user(sums, entitlements(spark, data_dir), lambda df, by: agg.grouped_report(df, spec, by))
+
+
+def report_columns(spec: agg.ReportSpec) -> list[str]:
+    """The columns that a grouped report groups by or counts."""
+    return [*spec.keys, spec.distinct[1], *(["product_group"] if spec.sku else [])]
+
+
+KPI_MEMBERS = {"invoices": "inv_num", "distributors": "bp_code", "categories": "product_category"}
 
 
 def kpi_snapshot_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs per user over all dates; users with no lines get zeros."""
-    users = entitlements(spark, data_dir)
-    kpis = access.per_user(prepared(spark, data_dir), users, lambda df, by: agg.kpi_snapshot(df, by))
-    everyone = users.select("username").distinct()
-    joined = everyone.join(kpis, "username", "left")
+    lines, users = prepared(spark, data_dir), entitlements(spark, data_dir)
+    totals = access.per_user(access.summed(lines), users, lambda df, by: df.groupBy(*by).agg(
+        agg.tonnes_of(F.sum("qty_kg")).alias("total_tonnes"), agg.value_of(F.sum("net_value")).alias("total_value")))
+    counts = access.per_user(access.member_bitmaps(lines, KPI_MEMBERS), users, lambda df, by: access.count_members(df, list(KPI_MEMBERS), by))
+    joined = users.select("username").distinct().join(totals, "username", "left").join(counts, "username", "left")
     return joined.select(
         "username",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("total_tonnes", "total_value")],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("invoices", "distributors", "categories")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in KPI_MEMBERS],
     )
 
 
 def product_performance_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_users_report(spark, data_dir, lambda df, by: agg.product_performance(df, by))
+    return _grouped_report_job(spark, data_dir, agg.PRODUCT)
 
 
 def distributor_performance_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_users_report(spark, data_dir, lambda df, by: agg.distributor_performance(df, by))
+    return _grouped_report_job(spark, data_dir, agg.DISTRIBUTOR)
 
 
 def so_performance_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_users_report(spark, data_dir, lambda df, by: agg.so_performance(df, by))
+    return _grouped_report_job(spark, data_dir, agg.SO)
 
 
 def latest_comparison(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -114,13 +129,13 @@ def latest_comparison(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def volume_comparison_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_users_report(spark, data_dir, latest_comparison)
+    return access.per_user(access.summed(prepared(spark, data_dir), "inv_date"), entitlements(spark, data_dir), latest_comparison)
 
 
 def facet_values_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter options each user is offered with nothing selected."""
     users = entitlements(spark, data_dir)
-    values = access.per_user(prepared(spark, data_dir), users, lambda df, by: agg.facet_values(df, by=by))
+    values = access.per_user(access.summed(prepared(spark, data_dir), *FACETS), users, lambda df, by: agg.facet_values(df, by=by))
     offered_map = F.create_map(*[x for role, fs in ROLE_FACETS.items() for x in (F.lit(role), F.array(*map(F.lit, fs)))])
     offered = users.select("username", F.explode(offered_map[F.col("role")]).alias("facet"))
     return values.join(offered, ["username", "facet"], "left_semi").select(
@@ -128,23 +143,22 @@ def facet_values_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_day_product_view(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: the product report on the group's own latest date."""
-    latest = df.groupBy(*by).agg(F.max("inv_date").alias("snapshot_date"))
-    on_day = df.join(latest, list(by)).where(F.col("inv_date") == F.col("snapshot_date"))
-    return agg.product_performance(on_day, by=[*by, "snapshot_date"])
+def latest_day_reports(spark: SparkSession, data_dir: str, spec: agg.ReportSpec) -> DataFrame:
+    """Every user's grouped report on the latest day of their territory, ``snapshot_date``."""
+    return access.per_user_latest_day(prepared(spark, data_dir), entitlements(spark, data_dir),
+                                      lambda df, by: agg.grouped_report(df, spec, by), *report_columns(spec))
 
 
 def default_view_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's opening view: product report on their territory's latest day."""
-    views = _all_users_report(spark, data_dir, latest_day_product_view)
+    views = latest_day_reports(spark, data_dir, agg.PRODUCT)
     return views.select("username", "product_category", "snapshot_date", "total_value", "total_tonnes",
                         "distributors_billed", "sku")
 
 
 def recipient_product_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's opening product report as a chat message and share link."""
-    views = _all_users_report(spark, data_dir, latest_day_product_view)
+    views = latest_day_reports(spark, data_dir, agg.PRODUCT)
     shown = views.select(
         "username", "snapshot_date", "product_category", "total_tonnes",
         fmt.format_inr(F.col("total_value")).alias("value_text"),

@@ -92,18 +92,20 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return numbered.withColumn("line_seq", F.shiftleft("_file", 40) + F.col("_row")).drop("_path", "_row", "_file")
 
 
-def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read and conform the raw fact file (a file or a folder of files).
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read the raw fact file (a file or a folder of files) with the columns it has.
 
-    Without line numbers, lines are numbered in file order.  Optional columns
-    and posting times that the extract lacks are null.
+    Without line numbers, lines are numbered in file order.
     """
     raw = read_parquet(spark, path, "sales file")
-    df = conform_schema(raw if "line_seq" in raw.columns else number_lines(raw))
+    return conform_schema(raw if "line_seq" in raw.columns else number_lines(raw))
+
+
+def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read the raw fact file; columns that the extract lacks are null."""
+    df = read_extract(spark, path)
     absent = [f for f in RAW_SCHEMA if f.name not in df.columns]
-    if not absent:
-        return df
-    return conform_schema(df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}))
+    return conform_schema(df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})) if absent else df
 
 
 def read_category_map(spark: SparkSession, path: str | None) -> DataFrame | None:

@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyspark.plans.dashboard import detail_rows_job, period_trend_job, product_performance_job
-from tallyspark.plans.inputs import raw_lines
-from tallyspark.schema import OPTIONAL_COLUMNS, PREPARED_COLUMNS
+from tallyspark.operators.aggregates import distributor_performance
+from tallyspark.plans.dashboard import (
+    detail_rows_job, distributor_performance_job, period_trend_for_categories_job, period_trend_job, period_year_comparison_job,
+    product_performance_job, ranked_period_trend_job,
+)
+from tallyspark.plans.inputs import category_map, raw_lines
+from tallyspark.plans.preparation import conform_schema_job, prepare_extract
+from tallyspark.schema import OPTIONAL_COLUMNS, PREPARED_COLUMNS, RAW_COLUMNS
+from tallyspark.sources.tables import DataError
 
 
 @pytest.fixture()
@@ -31,5 +36,18 @@ def test_absent_columns_are_unknown(spark, short_extract):
     rows = detail_rows_job(spark, short_extract)
     assert rows.columns == PREPARED_COLUMNS
     assert {r.brand for r in rows.select("brand").distinct().collect()} == {"Unknown"}
-    trend = period_trend_job(spark, short_extract)
-    assert trend.where(F.abs(F.col("jc_unknown") - F.col("grand_total")) > 1e-9).isEmpty()
+
+
+def test_trend_reports_need_periods(spark, short_extract):
+    for job in (period_trend_job, period_trend_for_categories_job, ranked_period_trend_job, period_year_comparison_job):
+        with pytest.raises(DataError, match="jc_period"):
+            job(spark, short_extract)
+
+
+def test_prepared_extract_has_the_columns_of_the_file(spark, sf0001, short_extract):
+    out = f"{short_extract}/prepared"
+    lines = prepare_extract(spark, f"{short_extract}/invoice_lines.parquet", category_map(spark, sf0001), out)
+    absent = {"line_seq", "posted_at", *OPTIONAL_COLUMNS}
+    assert spark.read.parquet(out).columns == [c for c in PREPARED_COLUMNS if c not in absent]
+    assert sorted(distributor_performance(lines).collect(), key=repr) == sorted(distributor_performance_job(spark, sf0001).collect(), key=repr)
+    assert conform_schema_job(spark, short_extract).columns == [c for c in RAW_COLUMNS if c not in absent]

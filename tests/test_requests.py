@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.plans.dashboard import run_report
 from tallyspark.plans.inputs import entitlements, prepared
 from tallyspark.plans.recipients import recipient_product_digests_job
-from tallyspark.plans.requests import report_request_windows_job, run_report_requests_job
+from tallyspark.plans.requests import (
+    detail_request_exports_job, report_request_windows_job, run_report_requests_job, trend_request_answers, trend_request_answers_job,
+)
+from tallyspark.schema import PREPARED_COLUMNS
+from tallyspark.sources.sinks import read_csv_export
 from tallyspark.sources.tables import read_table
 
 SELECTIONS = {"rgm": "rgm_sel", "dsm": "dsm_sel", "asm": "asm_sel", "customer_class": "class_sel", "so": "so_sel",
@@ -66,3 +72,37 @@ def test_recipient_digest_matches_own_view(spark, sf001):
     names = [line.removeprefix("*ProductCategory:* ") for line in blocks.splitlines() if line.startswith("*ProductCategory:*")]
     assert names == [r.product_category for r in lines]
     assert mine.url.startswith("https://wa.me/?text=%2APerformance%20by%20Product%20Category%2A%0A_From%20")
+
+
+def test_trend_answers_match_the_answers_of_all_views(spark, sf001, answers):
+    got = trend_request_answers_job(spark, sf001)
+    assert got.columns[:4] == ["request_id", "bp_name", "bp_code", "jc_1"]
+    assert _rounded(got.collect()) == _rounded(answers.where("view_name = 'Trend'").select(got.columns).collect())
+
+
+def test_trend_categories(spark, sf0001):
+    # Made-up requests of an admin: no choice, a repeated one, none, nothing but null, and one that never occurs.
+    choices = [None, ["Staples", "Staples", None], [], [None], ["staples"]]
+    nothing = [f"cast(null as array<string>) as {c}" for c in SELECTIONS.values()]
+    asked = spark.createDataFrame([(i, c) for i, c in enumerate(choices)], "request_id long, categories array<string>").selectExpr(
+        "*", *nothing, "'ok' as status", "'ADMIN' as role", "cast(null as array<string>) as grants", "'Trend' as view_name",
+        "false as use_dates", "cast(null as date) as start_used", "cast(null as date) as end_used")
+    lines = prepared(spark, sf0001)
+    got = trend_request_answers(lines, asked)
+    for request, kept in ((0, lines), (1, lines.where("product_category = 'Staples'"))):
+        total = kept.where("bp_code is not null").agg(F.sum("qty_kg").cast("double") / 1000).first()[0]
+        assert abs(got.where(F.col("request_id") == request).agg(F.sum("grand_total")).first()[0] - total) < 1e-6
+    assert got.where("request_id > 1").count() == 0
+
+
+def test_every_detail_request_gets_a_csv(spark, sf001, scratch):
+    rows = detail_request_exports_job(spark, sf001, out_dir=f"{scratch}/out")
+    found = {r.request_id: r["count"] for r in rows.groupBy("request_id").count().collect()}
+    details = read_table(spark, sf001, "report_requests").where("view_name = 'Whole Data'").select("request_id")
+    windows = report_request_windows_job(spark, sf001).where("status = 'ok'").join(details, "request_id").collect()
+    assert found == {r.request_id: r.lines for r in windows if r.lines}
+    folders = {int(p.name.removeprefix("request_id=")): p for p in pathlib.Path(scratch, "out").glob("request_id=*")}
+    assert folders.keys() == {r.request_id for r in windows} and any(not r.lines for r in windows)
+    for r in [*[r for r in windows if not r.lines][:2], *[r for r in windows if r.lines][:3]]:
+        csv = read_csv_export(spark, str(folders[r.request_id]))
+        assert csv.columns == PREPARED_COLUMNS and csv.count() == r.lines
