@@ -30,15 +30,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.llm.common import CHUNK_BYTES, chunks, free_name, read_table, ship_package, stored
+from tallyspark.llm.common import chunks, free_name, read_table, ship_package, stored
 from tallyspark.llm.words import ASCII_LOWER, NOT_SPACE, Texts
 
 DEPTH = 5
 END = b"\n"
+#: Text bytes that are worked on together; each takes some 50 bytes of memory.
+CHUNK_BYTES = 1 << 20
 #: Text bytes of a block, and blocks that one task answers for a piece.
 BLOCK_BYTES, LANE = 24 << 20, 1024
+#: Most tasks that the scoring of blocks is spread over.
+MOST_TASKS = 20_000
 #: Keys that are worked on together; a piece with more is handled alone.
-KEYS_AT_ONCE = 1 << 19
+KEYS_AT_ONCE = 1 << 18
 WORD = np.uint64(1 << 63)
 TEXTS = -1  # the piece of rows that hold the texts of a block
 
@@ -373,7 +377,8 @@ def with_scores(docs: DataFrame, trains: Column, text: str = "text") -> tuple[Da
     flag = free_name(docs, "trains")
     blocks = stored(as_blocks(docs.withColumn(flag, trains), text, flag), "blocks")
     lists = blocks.where(F.col("piece") != TEXTS)
-    lanes = -(-blocks.select("block").distinct().count() // LANE) or 1
+    n_blocks = blocks.select("block").distinct().count()
+    lanes = -(-n_blocks // LANE) or 1
     lane = F.pmod("block", F.lit(lanes)).cast("int")
     counts = lists.repartition("piece", lane).sortWithinPartitions("piece").mapInArrow(merge, ROWS)
     if lanes > 1:
@@ -394,7 +399,8 @@ def with_scores(docs: DataFrame, trains: Column, text: str = "text") -> tuple[Da
     values = counts.mapInArrow(evaluate, ROWS).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     asked = values.unionByName(lists.withColumn("lane", lane)).repartition("piece", "lane").sortWithinPartitions("piece", "lane", "block")
     answers = stored(asked.drop("lane").mapInArrow(answer, ROWS), "answers")
-    both = answers.unionByName(blocks.where(F.col("piece") == TEXTS)).repartition("block").sortWithinPartitions("block", F.desc("piece"))
+    both = answers.unionByName(blocks.where(F.col("piece") == TEXTS)).repartition(
+        min(max(4 * n_blocks, 1), MOST_TASKS), "block").sortWithinPartitions("block", F.desc("piece"))  # few tasks get two blocks
     kept = [f for f in docs.schema.fields if f.name != text]
     names = [free_name(docs, name) for name in ("n_tokens", "n_known", "base_score", "score")]
     unit = math.log10(shallow.tokens + shallow.different + 1)
