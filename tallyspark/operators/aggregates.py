@@ -374,3 +374,19 @@ def display_rank(df: DataFrame, order: Sequence[Column], bounded: bool, rank_nam
 def rank_by_tonnes(report: DataFrame, keys: Sequence[str], bounded: bool, measure: str = "total_tonnes") -> DataFrame:
     """Display order of a report: largest tonnes first, ties by the keys ascending."""
     return display_rank(report, [F.col(measure).desc(), *[F.col(k).asc() for k in keys]], bounded)
+
+
+def rank_within(report: DataFrame, by: Sequence[str], order: Sequence[Column], bounded: bool, name: str) -> DataFrame:
+    """Number the rows of each ``by`` group from 1 in display order.
+
+    With ``bounded`` groups one window does it.  Otherwise all rows are
+    numbered as one report, group after group, and each group's first number
+    is taken off.
+    """
+    if bounded:
+        return report.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    ranked = display_rank(report, [*map(F.col, by), *order], bounded=False, rank_name=name)
+    if not by:
+        return ranked
+    firsts = ranked.groupBy(*by).agg((F.min(name) - 1).alias("_before"))
+    return ranked.join(firsts, list(by)).withColumn(name, F.col(name) - F.col("_before")).drop("_before")

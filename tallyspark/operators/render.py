@@ -1,9 +1,9 @@
 """Display copies of reports and chat-ready digests.
 
-A digest is one message per recipient: report rows are rendered to text
-blocks on the executors, then each recipient's blocks are gathered in display
-order by one ordered aggregation.  Digests suit reports (bounded by the
-hierarchy and product catalogue), not detail rows.
+Report rows are rendered to text blocks on the executors, then each message's
+blocks are gathered in display order by one ordered aggregation.  A report that
+grows with the data is cut into messages of ``LONG_MESSAGE_ROWS`` rows, each
+with the full heading, so no message is too long to send or to gather.
 """
 
 from __future__ import annotations
@@ -36,6 +36,16 @@ def format_report(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return report.select(*cols)
 
 
+def message_number(rank: Column) -> Column:
+    """The message, from 1, that holds a report's row by its place in the display order."""
+    return F.ceil(rank / LONG_MESSAGE_ROWS).cast("int")
+
+
+def plain_quantity(number: Column) -> Column:
+    """All digits of a quantity without grouping or exponent, with one decimal at least: ``12.0``."""
+    return F.regexp_replace(number.cast("decimal(38,6)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+
+
 def _row_block(columns: Sequence[str], labels: dict[str, str]) -> Column:
     lines = [F.concat(F.lit(f"*{labels.get(c, c)}:* "), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in columns]
     return F.concat(F.lit("\n"), F.concat_ws("\n", *lines), F.lit("\n"))

@@ -426,17 +426,18 @@ def run_report(
 
 
 def trend_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The period pivot over all lines as one chat message and share link.
+    """The period pivot over all lines as numbered chat messages with share links.
 
     Rows are distributors by grand total, largest first (ties by name, then
     code); each row lists the tonnes of every period present; the subtitle
     lists those periods.
     """
-    rows = render.trend_rows(prepared(spark, data_dir))
+    order = [F.col("grand_total").desc(), F.col("bp_name"), F.col("bp_code")]
+    rows = agg.display_rank(render.trend_rows(with_periods(spark, data_dir)), order, bounded=False, rank_name="_rank")
     periods = F.col("_periods")
     digest = render.report_digest(
-        rows, agg.TREND_TITLE, F.concat(F.lit("JC Periods: "), F.array_join(periods, ", ")),
-        latest_stamp_text(spark, data_dir), [],
-        [-F.col("grand_total"), F.col("bp_name"), F.col("bp_code")], block=render.trend_block(periods),
+        rows.withColumn("message_no", render.message_number(F.col("_rank"))), agg.TREND_TITLE,
+        F.concat(F.lit("JC Periods: "), F.array_join(periods, ", ")), latest_stamp_text(spark, data_dir), [],
+        [F.col("_rank")], by=["message_no"], block=render.trend_block(periods),
     )
     return render.share_links(digest)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyspark.functions import formatting as fmt
 from tallyspark.operators import access, render
 from tallyspark.operators import aggregates as agg
 from tallyspark.plans.inputs import entitlements, latest_stamp_text, line_rows, prepared
-from tallyspark.schema import FACETS, ROLE_FACETS
+from tallyspark.schema import FACETS, ROLE_FACETS, ROLE_VIEWS
 from tallyspark.session import job_folder
 from tallyspark.sources.entitlements import invalid_grant_rows
 from tallyspark.sources.tables import read_table
@@ -176,3 +177,34 @@ def recipient_product_digests_job(spark: SparkSession, data_dir: str) -> DataFra
         by=["username"], labels=labels,
     )
     return render.share_links(digests)
+
+
+# The reports that users get of their territory, and the views that allow them.
+TERRITORY_REPORTS = {"Distributor": agg.DISTRIBUTOR, "ASM": agg.ASM, "SO": agg.SO}
+
+
+def territory_report_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Distributor, ASM and SO reports of every user's latest day as numbered chat messages with share links.
+
+    Users only get the views that their role may open.
+    """
+    users, stamp = entitlements(spark, data_dir), latest_stamp_text(spark, data_dir)
+    views = F.create_map(*[x for role, allowed in ROLE_VIEWS.items() for x in (F.lit(role), F.array(*map(F.lit, allowed)))])
+    messages = []
+    for view, spec in TERRITORY_REPORTS.items():
+        allowed = users.where(F.array_contains(views[F.col("role")], view))
+
+        def ranked(df: DataFrame, by: Sequence[str], spec: agg.ReportSpec = spec) -> DataFrame:
+            order = [F.col("total_tonnes").desc(), *map(F.col, spec.keys)]
+            return agg.rank_within(agg.grouped_report(df, spec, by), by, order, spec is not agg.DISTRIBUTOR, "_rank")
+
+        report = access.per_user_latest_day(prepared(spark, data_dir), allowed, ranked, *report_columns(spec))
+        if "total_cases" in report.columns:
+            report = report.withColumn("total_cases", render.plain_quantity(F.col("total_cases")))
+        day = F.col("snapshot_date")
+        digests = render.report_digest(
+            render.format_report(report.withColumn("message_no", render.message_number(F.col("_rank")))), spec.title,
+            fmt.range_text(day, day), stamp, spec.columns, [F.col("_rank")], by=["username", "message_no"])
+        messages.append(digests.withColumn("view_name", F.lit(view)))
+    everything = reduce(DataFrame.unionByName, messages)
+    return render.share_links(everything).select("username", "view_name", "message_no", "n_rows", "message", "url")

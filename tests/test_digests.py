@@ -9,8 +9,12 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyspark.functions.formatting import format_inr
-from tallyspark.plans.dashboard import dsm_digest, trend_digest_job
-from tallyspark.plans.inputs import prepared
+from tallyspark.operators.filters import scope_for_role
+from tallyspark.operators.render import plain_quantity
+from tallyspark.plans.dashboard import dsm_digest, run_report, trend_digest_job
+from tallyspark.plans.inputs import entitlements, prepared
+from tallyspark.plans.recipients import territory_report_digests_job
+from tallyspark.schema import ROLE_VIEWS
 
 
 def _tonnes(x: float) -> str:
@@ -65,7 +69,44 @@ def test_trend_digest_matches_plain_rendering(spark, sf0001):
     blocks = [[f"*BP Name:* {name}", f"*BP Code:* {code}"]
               + [f"*{p}:* {_tonnes(float(cells.get((name, code, p), Decimal(0))) / 1000)}" for p in periods]
               + [f"*Grand Total:* {_tonnes(float(totals[(name, code)]) / 1000)}"] for name, code in order]
-    want = _message("Trend Wise Performance by Distributor", "JC Periods: " + ", ".join(periods), _stamp(spark, sf0001), blocks)
-    got = trend_digest_job(spark, sf0001).first()
-    assert got.message == want
-    assert got.url == "https://wa.me/?text=" + urllib.parse.quote(want, safe="/~")
+    got = trend_digest_job(spark, sf0001).orderBy("message_no").collect()
+    assert len(got) == -(-len(blocks) // 25) > 1 and [r.message_no for r in got] == list(range(1, len(got) + 1))
+    for r in got:
+        part = blocks[25 * (r.message_no - 1) : 25 * r.message_no]
+        want = _message("Trend Wise Performance by Distributor", "JC Periods: " + ", ".join(periods), _stamp(spark, sf0001), part)
+        assert (r.message, r.n_rows, r.url) == (want, len(part), "https://wa.me/?text=" + urllib.parse.quote(want, safe="/~"))
+
+
+def test_territory_digests_match_single_user_reports(spark, sf0001):
+    got = {}
+    for r in territory_report_digests_job(spark, sf0001).orderBy("username", "view_name", "message_no").collect():
+        got.setdefault((r.username, r.view_name), []).append(r)
+        assert r.message_no == len(got[r.username, r.view_name])
+    users = entitlements(spark, sf0001).collect()
+    roles = {u.username: u.role for u in users}
+    assert all(view in ROLE_VIEWS[roles[name]] for name, view in got)
+    chosen = {role: min((u for u in users if u.role == role and (u.username, "SO") in got), key=lambda u: u.username) for role in ("ADMIN", "ASM", "SO")}
+    labels = {"Distributor": ["BP Code", "BP Name", "WhsCode", "ASM", "SO", "Total_Value", "Total_cases", "Total_Tonnes", "Products_Category", "SKU"],
+              "ASM": ["ASM", "Total_Value", "Total_Tonnes", "Distributors_Billed"], "SO": ["SO", "ASM", "Total_Value", "Total_Tonnes", "Distributors_Billed"]}
+    lines = prepared(spark, sf0001).cache()
+    for role, user in chosen.items():
+        day = scope_for_role(lines, role, user.grants).agg(F.max("inv_date")).first()[0]
+        for view in [v for v in labels if v in ROLE_VIEWS[role]]:
+            report = run_report(lines, role, user.grants, view)
+            if view == "Distributor":
+                report = report.withColumn("total_cases", plain_quantity(F.col("total_cases")))
+            rows = report.withColumn("total_value", format_inr(F.col("total_value"))).collect()
+            text = lambda name, v: _tonnes(v) if name == "total_tonnes" else str(v)
+            blocks = [[f"*{label}:* {text(c, v)}" for label, c, v in zip(labels[view], report.columns, row)] for row in rows]
+            mine = got[user.username, view]
+            assert [r.n_rows for r in mine] == [len(blocks[i : i + 25]) for i in range(0, len(blocks), 25)]
+            for i, r in enumerate(mine):
+                part = blocks[25 * i : 25 * i + 25]
+                assert r.message == _message(f"Performance by {view}", f"From {day:%d-%b-%Y} to {day:%d-%b-%Y}", _stamp(spark, sf0001), part)
+                assert r.url == "https://wa.me/?text=" + urllib.parse.quote(r.message, safe="/~")
+
+
+def test_quantities_keep_their_digits(spark):
+    values = {12.0: "12.0", 0.5: "0.5", 12_345_678.25: "12345678.25", -3.1: "-3.1", 100.0: "100.0", 1e12: "1000000000000.0"}
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_quantity(F.col("v")).alias("text")).collect()
+    assert {r.v: r.text for r in rows} == values

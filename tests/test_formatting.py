@@ -10,6 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions import formatting as fmt
+from tallyspark.operators.render import format_report
+from tallyspark.plans.dashboard import range_labels_job
+from tests import fixtures
 
 INR_CASES = [
     (0.0, "₹ 0"), (999.5, "₹ 1,000"), (1000.0, "₹ 1.0 K"), (1250.0, "₹ 1.2 K"), (99999.0, "₹ 100.0 K"),
@@ -57,3 +60,20 @@ def test_percent_encoding_matches_python_quote(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(fmt.percent_encode(F.col("t"))).collect()]
     assert got == [urllib.parse.quote(t, safe="/~") for t in texts]
+
+
+def test_report_and_range_texts(spark):
+    # Made-up report rows.
+    report = spark.createDataFrame([("Oil", 12_345_678.0, 1.5, 3, "Tin, Jar"), ("Soap", -5.4, 0.0, 0, "")],
+                                   "product_category string, total_value double, total_tonnes double, distributors_billed long, sku string")
+    assert [tuple(r) for r in format_report(report).orderBy("product_category").collect()] == [
+        ("Oil", "₹ 1.23 Cr", "1.50 T", 3, "Tin, Jar"), ("Soap", "₹ -5", "0.00 T", 0, "")]
+    trend = spark.createDataFrame([("Acme", 1234.567, None)], "bp_name string, jc_1 double, grand_total double")
+    assert tuple(format_report(trend).first()) == ("Acme", "1234.57 T", None)
+
+
+def test_range_labels_of_a_small_extract(spark, scratch):
+    fixtures.lines(spark).write.parquet(f"{scratch}/invoice_lines.parquet")
+    fixtures.category_map(spark).write.parquet(f"{scratch}/category_map.parquet")
+    assert tuple(range_labels_job(spark, scratch).first()) == (
+        "From 10-Feb-2024 to 10-Mar-2024", "Snapshot for 10-Feb-2024 to 10-Mar-2024", "10-Mar", "09-Mar", "04-Mar")
