@@ -27,11 +27,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _HEX_FLAGS = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256))
 
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;#]++))""", re.ASCII)
+#: A name, a sign of assignment, and a literal: in double or single quotes, where a backslash keeps a quote from ending it, or bare.
+PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+"""
+                  r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;#]++))""", re.ASCII)
 #: How strongly a part of a name says that its value is secret.
 NAME_WEIGHTS = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3,
                 "token": 2, "auth": 2, "private": 2, "access": 1, "api": 1, "key": 1}
-PLACEHOLDERS = ("example", "changeme", "placeholder", "your", "xxxx", "****", "<", "${", "{{", "(")
+#: How values begin that stand for a secret to be filled in.
+PLACEHOLDERS = ("example", "changeme", "placeholder", "your", "xxxx", "****", "<", "${", "{{")
 LEAST_SCORE, LEAST_LENGTH = 4, 8
 
 
@@ -40,9 +43,12 @@ def name_score(name: str) -> int:
     return sum(NAME_WEIGHTS.get(p.lower(), 0) for p in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name))
 
 
-def literal_score(value: str) -> int:
-    """0 for values that cannot be secrets, else one for each sort of character it mixes."""
-    if len(value) < LEAST_LENGTH or any(p in value.lower() for p in PLACEHOLDERS) or any(c.isspace() for c in value):
+def literal_score(value: str, quoted: bool) -> int:
+    """0 for values that cannot be secrets, else one for each sort of character it mixes.
+
+    A bare value with a bracket is a call, not a literal.
+    """
+    if len(value) < LEAST_LENGTH or value.lower().startswith(PLACEHOLDERS) or (not quoted and "(" in value):
         return 0
     return sum(any(test(c) for c in value) for test in (str.isdigit, str.islower, str.isupper, lambda c: not c.isalnum()))
 
@@ -56,7 +62,7 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         span = held.get(m[4]) if group == 4 and m[4] in held else m.span(group)
         held[m[1]] = span
         names[span] = max(names.get(span, 0), name_score(m[1]))
-    return [s for s, score in names.items() if score >= 2 and (form := literal_score(text[slice(*s)])) and score + form >= LEAST_SCORE]
+    return [s for s, score in names.items() if score >= 2 and (form := literal_score(text[slice(*s)], text[s[0] - 1] in "\"'")) and score + form >= LEAST_SCORE]
 
 
 def secret_spans(raw: bytes | None) -> list[dict]:

@@ -37,6 +37,15 @@ def test_literals_are_judged_by_the_names_that_hold_them():
     assert literals("credentials=" + "k" * 200_000 + "9") == ["k" * 200_000 + "9"]
 
 
+def test_quoted_literals_may_hold_brackets_spaces_and_quotes():
+    assert literals('db_pwd = "p(9xKq!72w"') == ["p(9xKq!72w"]
+    assert literals('passphrase = "correct horse battery staple"') == ["correct horse battery staple"]
+    assert literals(r'userPwd = "a\"b-9xKq72" # note') == [r'a\"b-9xKq72']
+    assert literals(r"pwd: 'it\'s-9xKq72', colour: 'deep-blue-9'") == [r"it\'s-9xKq72"]
+    assert literals('pwd = "my-example-9X"') == ["my-example-9X"] and literals('pwd = "unclosed-9xKq72\n') == []
+    assert literals('pwd = "' + "\\\\" * 100_000) == []
+
+
 def test_every_row_is_kept(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, "", 6), (None, "Token = abcdef", 7)], "doc_id long, text string, secrets int")
     assert {r.secrets: len(r.secrets_) for r in S.with_secrets(docs).collect()} == {5: 0, 6: 0, 7: 1}
