@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import read_table, stored
+from tallyspark.llm.common import free_name, read_table, stored
 
 ATOM_BITS = 16
 ROW_BYTES = 16
@@ -60,7 +60,7 @@ def _size(text: str) -> Column:
 
 
 def with_shards(docs: DataFrame, shards: int, text: str = "text", name: str = "shard") -> DataFrame:
-    """Add the shard, from 0, of every row as column ``name``.
+    """Add the shard, from 0, of every row as column ``name``, followed by underscores if that is taken.
 
     A row's size is that of its text in UTF-8 plus ``ROW_BYTES``.  Rows with
     equal texts get the same shard, null counting as empty.  If one text
@@ -73,22 +73,24 @@ def with_shards(docs: DataFrame, shards: int, text: str = "text", name: str = "s
     atoms = sorted((a, size) for a, size in sums)
     firsts = [atoms[i][0] if i < len(atoms) else 1 << ATOM_BITS for i in cut([size for _, size in atoms], shards)]
     bounds = F.array(*map(F.lit, firsts)).cast("array<int>")
-    return docs.withColumn(name, F.aggregate(bounds, F.lit(0), lambda n, first: n + (first <= atom).cast("int")))
+    return docs.withColumn(free_name(docs, name), F.aggregate(bounds, F.lit(0), lambda n, first: n + (first <= atom).cast("int")))
 
 
-def with_slots(rows: DataFrame) -> DataFrame:
+def with_slots(rows: DataFrame, shard: str = "shard") -> DataFrame:
     """Number the rows of each ``shard`` from 0 without gaps, as column ``slot``.
 
     The rows are written first.  Each file's part of a shard is then numbered
     on its own and moved by the number of rows in earlier files, so a large
-    shard is never gathered in one task.
+    shard is never gathered in one task.  Underscores follow the new column's
+    name if it is taken.
     """
-    placed = stored(rows, "shards").select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "file").agg(F.count(F.lit(1)).alias("n")).select(
-        "shard", "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    within = F.row_number().over(Window.partitionBy("shard", "file").orderBy("row")) - 1
-    return placed.withColumn("within", within).join(starts, ["shard", "file"]).select(*rows.columns, (F.col("start") + F.col("within")).alias("slot"))
+    file, row, within, start, slot = (free_name(rows, name) for name in ("file", "row", "within", "start", "slot"))
+    placed = stored(rows, "shards").select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+    before = Window.partitionBy(shard).orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(shard, file).agg(F.count(F.lit(1)).alias(start)).select(
+        shard, file, F.coalesce(F.sum(start).over(before), F.lit(0)).alias(start))
+    numbered = placed.withColumn(within, F.row_number().over(Window.partitionBy(shard, file).orderBy(row)) - 1)
+    return numbered.join(starts, [shard, file]).select(*rows.columns, (F.col(start) + F.col(within)).alias(slot))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,3 +39,9 @@ def test_shards_and_slots(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert set(sizes) == set(range(7)) and max(sizes.values()) < 1.5 * sum(sizes.values()) / 7
     assert S.with_slots(S.with_shards(docs.limit(0), 7)).count() == 0
+
+
+def test_columns_with_the_same_names_are_kept(spark):
+    docs = spark.createDataFrame([(i, str(i % 9), "mine", "f", 7) for i in range(50)], "doc_id long, text string, shard string, file string, slot int")
+    got = S.with_slots(S.with_shards(docs, 3), "shard_")
+    assert got.columns == [*docs.columns, "shard_", "slot_"] and got.where("shard = 'mine' and file = 'f' and slot = 7").count() == 50
