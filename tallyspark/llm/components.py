@@ -17,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round points the larger neighbours of every node at its smallest
     neighbour, then does the same among smaller neighbours.  The graph turns
     into stars after a few rounds, about the logarithm of the longest path.
-    Smallest neighbours are combined before the shuffle, and Spark splits the
-    joins of very popular nodes.
+    Smallest neighbours are combined before the shuffle and stored before they
+    are joined: Spark splits the rows of a very popular node in a join of
+    tables, but not if one side is an aggregate.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     seen = None
@@ -29,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select("v", "v").distinct()).distinct()
         seen = state
         both = edges.union(edges.select("v", "u"))
-        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        nearest = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "nearest")
+        large = stored(both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
+        lowest = stored(large.groupBy("u").agg(F.min("v").alias("m")), "lowest")
         small = large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(small.union(lowest).where("u <> v").distinct(), "links")
