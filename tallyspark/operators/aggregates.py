@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.measures import tonnes_of, value_of
-from tallyspark.schema import FACETS, HIERARCHY, PERIODS, ROLE_SCOPE_COLUMN
+from tallyspark.schema import FACETS, HIERARCHY, PERIODS, ROLE_SCOPE_COLUMN, UNKNOWN
 from tallyspark.session import checkpoint_root
 from tallyspark.sources.tables import DataError
 
@@ -214,6 +214,23 @@ def period_year_comparison(df: DataFrame) -> DataFrame:
         "ratio", F.try_divide("tonnes", "prior_tonnes"))
 
 
+def assortment_gaps(df: DataFrame) -> DataFrame:
+    """Products that a distributor never bought but most of its officer's other distributors did.
+
+    A distributor belongs to every sales officer on its lines, and buys a
+    product whichever officer's line has it.  Only products that pass the
+    majority are matched with the officer's distributors.
+    """
+    coded = with_codes(df)
+    members = coded.where(F.col("so") != UNKNOWN).select("so", "bp_code").distinct()
+    buys = coded.where(F.col("product_group") != UNKNOWN).select("bp_code", "product_group").distinct()
+    buyers = members.join(buys, "bp_code").groupBy("so", "product_group").agg(F.count(F.lit(1)).alias("buyers"))
+    others = members.groupBy("so").agg((F.count(F.lit(1)) - 1).alias("other_distributors"))
+    common = buyers.join(others, "so").where(2 * F.col("buyers") > F.col("other_distributors"))
+    return members.join(common, "so").join(buys, ["bp_code", "product_group"], "left_anti").select(
+        "so", "bp_code", "product_group", "other_distributors", "buyers")
+
+
 def kpi_columns() -> list[Column]:
     return [
         tonnes_of(F.sum("qty_kg")).alias("total_tonnes"),

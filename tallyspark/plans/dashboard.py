@@ -185,6 +185,11 @@ def period_year_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.period_year_comparison(with_periods(spark, data_dir))
 
 
+def assortment_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each distributor could be offered, as most of its officer's others buy it."""
+    return agg.assortment_gaps(prepared(spark, data_dir))
+
+
 def sku_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's product groups in first-seen order, and how many."""
     return agg.sku_lists(agg.with_codes(prepared(spark, data_dir)), ["bp_code"])
