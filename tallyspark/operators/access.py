@@ -125,6 +125,21 @@ def per_user_latest_day(prepared: DataFrame, users: DataFrame, compute: Callable
     return reports[0].unionByName(reports[1].select(*reports[0].columns)).withColumnRenamed("inv_date", "snapshot_date")
 
 
+def latest_days(prepared: DataFrame) -> DataFrame:
+    """The latest invoice date of every place in the hierarchy."""
+    return prepared.groupBy(*HIERARCHY).agg(F.max("inv_date").alias("latest_date"))
+
+
+def lines_near_latest_day(prepared: DataFrame, days: DataFrame, days_before: int) -> DataFrame:
+    """All lines that a report over the latest day of any user's scope, and some days before it, can need.
+
+    A user's latest day is that of one of their places, and no earlier than
+    that of the others, so each place's own last days are enough.
+    """
+    recent = F.col("inv_date") >= F.date_sub("latest_date", days_before)
+    return prepared.join(days, HIERARCHY).where(recent).select(*prepared.columns)
+
+
 # --- Distinct counts that can be merged --------------------------------------------
 
 

@@ -54,24 +54,26 @@ def month_summary(lines: DataFrame) -> DataFrame:
         F.min("inv_date").alias("first_date"), F.max("inv_date").alias("last_date"))
 
 
-def current_commit(spark: SparkSession, table_root: str) -> Row | None:
-    """The newest commit, or None before the first."""
+def current_commit(spark: SparkSession, table_root: str, run_id: str | None = None) -> Row | None:
+    """The newest commit, or that of ``run_id``; None if there is none."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(f"{table_root}/_commits")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    if run_id:
+        commits = commits.where(F.col("run_id") == run_id)
     return commits.orderBy(F.desc("committed_at"), F.desc("run_id")).first()
 
 
-def current_months(spark: SparkSession, table_root: str) -> dict[str, Row]:
-    """What the newest commit says of each month, oldest month first."""
-    commit = current_commit(spark, table_root)
+def current_months(spark: SparkSession, table_root: str, run_id: str | None = None) -> dict[str, Row]:
+    """What the newest commit, or that of ``run_id``, says of each month, oldest month first."""
+    commit = current_commit(spark, table_root, run_id)
     return {m.inv_month: m for m in sorted(commit.months if commit else [], key=lambda m: m.inv_month)}
 
 
-def _new_run() -> str:
+def new_run() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
@@ -103,7 +105,7 @@ def write_snapshot(prepared: DataFrame, table_root: str, source_modified_at: dt.
     ``side_tables`` (such as quarantined lines) are written under
     ``<table_root>/<name>/run=<id>`` before the commit.
     """
-    spark, run_id = prepared.sparkSession, _new_run()
+    spark, run_id = prepared.sparkSession, new_run()
     lines = with_month(prepared)
     _write_months(lines, table_root, run_id)
     for name, side in (side_tables or {}).items():
@@ -120,7 +122,7 @@ def update_snapshot(prepared: DataFrame, table_root: str, source_modified_at: dt
     ``lines_before``, ``lines_after`` and ``changed`` for each month of either.
     Without changes nothing is written.
     """
-    spark, run_id = prepared.sparkSession, _new_run()
+    spark, run_id = prepared.sparkSession, new_run()
     lines = with_month(prepared)
     before = current_months(spark, table_root)
     after = {r.inv_month: r for r in month_summary(lines).withColumn("run_id", F.lit(run_id)).collect()}
@@ -135,8 +137,8 @@ def update_snapshot(prepared: DataFrame, table_root: str, source_modified_at: dt
     return spark.createDataFrame(rows, "inv_month string, lines_before long, lines_after long, changed boolean")
 
 
-def read_snapshot(spark: SparkSession, table_root: str, prepared_schema: T.StructType) -> DataFrame:
-    """Read the current table; filters on inv_month prune whole months."""
-    if not current_commit(spark, table_root):
+def read_snapshot(spark: SparkSession, table_root: str, prepared_schema: T.StructType, run_id: str | None = None) -> DataFrame:
+    """Read the current table, or as the commit of ``run_id`` left it; filters on inv_month prune whole months."""
+    if not current_commit(spark, table_root, run_id):
         raise FileNotFoundError(f"no committed snapshot under {table_root}")
-    return _read_months(spark, table_root, prepared_schema, list(current_months(spark, table_root).values()))
+    return _read_months(spark, table_root, prepared_schema, list(current_months(spark, table_root, run_id).values()))
