@@ -10,21 +10,29 @@ other words.  Segments never need to meet, so frequent words cost no shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.llm.common import chunks, read_table, ship_package, stored
+from tallyspark.llm.common import chunks, free_name, read_table, ship_package, stored
 from tallyspark.llm.words import ALPHANUMERIC, Texts
 
 # Phrases that are sent to the executors in one piece, and candidate places
 # that are checked at once.
 PHRASES_AT_ONCE = 200_000
 PLACES_AT_ONCE = 1 << 20
+# Words between a passage's rarest word and its others, for a reworded passage of 10 words.
+NEAR = 15
 
+# What a search adds to each document.
+FOUND = {"n_words": "long", "n_hit": "long", "items": "array<string>", "near_items": "array<string>"}
+
+_HITS = "exact array<struct<doc:long,place:long,size:long,items:array<string>>>, near array<struct<doc:long,items:array<string>>>"
 _INDEX = "terms binary, first binary, places binary, doc_starts binary, n_words binary"
 
 
@@ -150,24 +158,53 @@ def find_phrases(index: DataFrame, wanted: DataFrame, spread: int = 0) -> DataFr
     words within ``spread`` words of its rarest one, in any order; includes
     ``items``; null without ``spread``).
 
-    The phrases go to the executors in pieces of bounded size, one after the
-    other, and every segment is checked against every piece.
+    The phrases go to the executors in pieces of bounded size, and every segment
+    is checked against every piece.  With several pieces, each piece's hits are
+    stored before the next is sent, so that executors hold one at a time.
+
+    A new column whose name ``docs`` already has gets a free one, see ``free_name``.
     """
     spark = index.sparkSession
     ship_package(spark)
     wanted = stored(wanted, "phrases")
     pieces = -(-wanted.count() // PHRASES_AT_ONCE)
-    hits = "exact array<struct<doc:long,place:long,size:long,items:array<string>>>, near array<struct<doc:long,items:array<string>>>"
-    state = index.select("*", *(F.array().cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(hits).fields))
+    if pieces > 1:
+        checked = _checked_in_pieces(index, wanted, pieces, spread)
+    else:
+        checked = _checked(index, wanted, spread)[0]
+    docs = index.select(F.inline("docs"))
+    names = [free_name(docs, name) for name in FOUND]
+    found = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in zip(names, FOUND.values())))
+    return checked.mapInArrow(_summary(bool(spread), names), T.StructType([*docs.schema.fields, *found.fields]))
+
+
+def _checked(index: DataFrame, phrases_sent: DataFrame, spread: int) -> tuple[DataFrame, Broadcast]:
+    """The index with the hits of some phrases in each segment, and the broadcast that they were sent in."""
+    rows = phrases_sent.collect()
+    sent = index.sparkSession.sparkContext.broadcast([
+        (np.array([r.words for r in rows if len(r.words) == n], dtype=np.int64).view(np.uint64), [r["items"] for r in rows if len(r.words) == n])
+        for n in sorted({len(r.words) for r in rows})])
+    empty = index.select("*", *(F.array().cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(_HITS).fields))
+    return empty.mapInArrow(_checker(sent, spread), empty.schema), sent
+
+
+def _checked_in_pieces(index: DataFrame, wanted: DataFrame, pieces: int, spread: int) -> DataFrame:
+    """The index with the hits of all phrases, looked up piece by piece.
+
+    Segments are told apart by a digest of their posting lists.  Equal segments
+    have equal hits, so one of them stands for all.
+    """
+    lists = T.StructType.fromDDL(_INDEX).names
+    keyed = index.withColumn("segment", F.sha2(F.concat(*lists), 256))
+    hits = []
     for piece in range(pieces):
-        rows = wanted.where(F.pmod(F.xxhash64("words"), F.lit(pieces)) == piece).collect()
-        sent = spark.sparkContext.broadcast([
-            (np.array([r.words for r in rows if len(r.words) == n], dtype=np.int64).view(np.uint64), [r["items"] for r in rows if len(r.words) == n])
-            for n in sorted({len(r.words) for r in rows})])
-        state = state.mapInArrow(_checker(sent, spread), state.schema)
-    schema = T.StructType([*index.schema["docs"].dataType.elementType.fields, *T.StructType.fromDDL(
-        "n_words long, n_hit long, items array<string>, near_items array<string>").fields])
-    return state.mapInArrow(_summary(bool(spread)), schema)
+        found, sent = _checked(keyed.drop("docs"), wanted.where(F.pmod(F.xxhash64("words"), F.lit(pieces)) == piece), spread)
+        some = found.where((F.size("exact") > 0) | (F.size("near") > 0)).select("segment", "exact", "near")
+        hits.append(stored(some.dropDuplicates(["segment"]), "phrase-hits"))
+        sent.destroy()
+    merged = reduce(DataFrame.unionByName, hits).groupBy("segment").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("exact", "near")))
+    joined = keyed.join(stored(merged, "phrase-hits"), "segment", "left")
+    return joined.select(*index.columns, *(F.coalesce(c, F.array()).alias(c) for c in ("exact", "near")))
 
 
 def _checker(sent, spread: int):
@@ -193,7 +230,7 @@ def _checker(sent, spread: int):
     return check
 
 
-def _summary(with_near: bool):
+def _summary(with_near: bool, new_names: list[str]):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -213,7 +250,7 @@ def _summary(with_near: bool):
                          pa.array([sorted(x) for x in items], pa.list_(pa.string())),
                          pa.array([sorted(x | y) if with_near else None for x, y in zip(items, near)], pa.list_(pa.string()))]
                 names = [docs.type.field(k).name for k in range(docs.type.num_fields)]
-                yield pa.RecordBatch.from_arrays([*docs.flatten(), *found], names=[*names, "n_words", "n_hit", "items", "near_items"])
+                yield pa.RecordBatch.from_arrays([*docs.flatten(), *found], names=[*names, *new_names])
 
     return summarise
 
@@ -234,8 +271,13 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int, text: str
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of every document that stand in a 10-word passage of a benchmark item, and the items found."""
+    """Words of every document that stand in a 10-word passage of a benchmark item, and the items found.
+
+    ``n_near_items`` also counts items of which all words of a passage stand
+    close together in another order or with words between them.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = contamination(docs, read_table(spark, data_dir, "benchmark"), window=10)
+    found = contamination(docs, read_table(spark, data_dir, "benchmark"), window=10, spread=NEAR)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))

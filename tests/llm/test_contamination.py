@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -60,3 +61,27 @@ def test_dropping_keeps_columns_and_clean_rows(spark):
     assert {r.n_hit for r in kept.collect()} == {6, None}
     assert C.drop_contaminated(docs, items.limit(0), 3).count() == 3
     assert C.drop_contaminated(docs.limit(0), items, 3).count() == 0
+
+
+def test_clashing_columns_are_kept(spark):
+    docs = spark.createDataFrame([("one two three", 5, "x")], "text string, n_hit int, items string")
+    found = C.contamination(docs, spark.createDataFrame([(1, "two three")], "item_id long, text string"), 2)
+    row = found.first()
+    assert (row.n_hit, row["items"]) == (5, "x") and len(set(found.columns)) == len(found.columns) == 6
+    assert row[3] == 2 and row[4] == ["1"]
+
+
+def test_registered_columns(spark, scratch):
+    """Every column of the job against a plain search."""
+    docs, _ = corpus()
+    items = [("b", " ".join(f"w{i}" for i in range(14))), ("a", "Short ITEM"), ("c", None)]
+    docs += [(600, "x w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 y short item"), (601, "w2 w1 w3 w4 w5 gap w6 w7 w8 w9 w0"), (602, "w1 w2")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = sorted(tuple(r) for r in C.contaminated_documents(spark, scratch).collect())
+    want = []
+    for doc, text in docs:
+        n, hit, found = plain(text, items, 10)
+        want.append((doc, n, hit, len(found), sha256(",".join(found).encode()).hexdigest(), hit > 0))
+    assert [r[:6] for r in got] == sorted(want)
+    assert {r[0]: r[6] for r in got if r[0] >= 600} == {600: 2, 601: 1, 602: 0}
