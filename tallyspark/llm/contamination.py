@@ -1,10 +1,11 @@
 """Benchmark passages inside training documents, found with a positional index.
 
-The documents are split into segments.  A segment is one row that holds, for
-each of its words, the sorted list of positions where the word stands.  A
-phrase is looked up in a segment from its rarest word: the positions of that
-word, moved by its place in the phrase, are intersected with the lists of the
-other words.  Segments never need to meet, so frequent words cost no shuffle.
+The documents are split into segments of a few megabytes.  A segment's index
+holds, for each of its words, the sorted list of positions where the word
+stands.  A phrase is looked up in a segment from its rarest word: the positions
+of that word, moved by its place in the phrase, are intersected with the lists
+of the other words.  Segments never need to meet, so frequent words cost no
+shuffle, and a task holds the index of one segment at a time.
 """
 
 from __future__ import annotations
@@ -30,79 +31,37 @@ PLACES_AT_ONCE = 1 << 20
 NEAR = 15
 
 # What a search adds to each document.
-FOUND = {"n_words": "long", "n_hit": "long", "items": "array<string>", "near_items": "array<string>"}
+FOUND = ["n_words", "n_hit", "items", "near_items"]
 
-_HITS = "exact array<struct<doc:long,place:long,size:long,items:array<string>>>, near array<struct<doc:long,items:array<string>>>"
-_INDEX = "terms binary, first binary, places binary, doc_starts binary, n_words binary"
+# What is found for some phrases; ``places`` are the numbers of the words inside an exact occurrence.
+_HITS = {"n_words": "long", "places": "array<long>", "items": "array<string>", "near_items": "array<string>"}
 
 
-def _segment(text: pa.Array) -> dict[str, bytes]:
-    """The posting lists of the texts; one unused position separates two texts."""
-    texts = Texts(text, lower=True)
-    starts, ends = texts.runs(ALPHANUMERIC)
-    owner = texts.owner(starts)
-    place = np.arange(len(starts)) + owner
-    hashes = texts.hashes(starts, ends)
-    order = np.argsort(hashes, kind="stable")
-    terms, first = np.unique(hashes[order], return_index=True)
-    n_words = np.bincount(owner, minlength=len(texts))
-    doc_starts = np.cumsum(n_words + 1) - (n_words + 1)
-    return {"terms": terms.tobytes(), "first": np.append(first, len(starts)).astype(np.int32).tobytes(),
-            "places": place[order].astype(np.int32).tobytes(), "doc_starts": doc_starts.tobytes(), "n_words": n_words.tobytes()}
-
-
-def build_index(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row for each segment: its posting lists, and ``docs`` with the other columns of its documents.
+class Segment:
+    """The posting lists of some texts; one unused position separates two texts.
 
     Words are runs of digits, letters and all non-ASCII characters, with A-Z
     in lower case.  Null texts have no words.
     """
-    ship_package(docs.sparkSession)
-    rest = T.StructType([f for f in docs.schema.fields if f.name != text])
-    schema = T.StructType([T.StructField("docs", T.ArrayType(rest)), *T.StructType.fromDDL(_INDEX).fields])
-
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text):
-            others = [n for n in batch.schema.names if n != text]
-            rows = pa.StructArray.from_arrays([batch.column(n) for n in others], names=others)
-            held = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), rows)
-            index = _segment(batch.column(text))
-            yield pa.RecordBatch.from_arrays([held, *(pa.array([v], pa.binary()) for v in index.values())], names=["docs", *index])
 
-    return docs.mapInArrow(segments, schema)
-
-
-def phrases(items: DataFrame, window: int, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """The distinct phrases of ``window`` words of each item, as word hashes; shorter items are one phrase."""
-    ship_package(items.sparkSession)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            texts = Texts(batch.column("text"), lower=True)
-            starts, ends = texts.runs(ALPHANUMERIC)
-            hashes = texts.hashes(starts, ends).view(np.int64)
-            bounds = np.searchsorted(texts.owner(starts), np.arange(len(texts) + 1))
-            names = batch.column("item").to_pylist()
-            for name, a, b in zip(names, bounds, bounds[1:]):
-                tops = range(a, max(a + 1, b - window + 1)) if b > a else range(0)
-                rows = [hashes[i : min(i + window, b)].tolist() for i in tops]
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), pa.array(rows, pa.list_(pa.int64()))], names=["item", "words"])
-
-    named = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
-    return named.mapInArrow(cut, "item string, words array<long>").groupBy("words").agg(F.collect_set("item").alias("items"))
-
-
-class _Lists:
-    """The posting lists of a segment as one sorted array of (term, place)."""
-
-    def __init__(self, row: dict):
-        self.terms = np.frombuffer(row["terms"], np.uint64)
-        self.first = np.frombuffer(row["first"], np.int32).astype(np.int64)
-        self.places = np.frombuffer(row["places"], np.int32).astype(np.int64)
-        self.doc_starts = np.frombuffer(row["doc_starts"], np.int64)
-        self.doc_ends = self.doc_starts + np.frombuffer(row["n_words"], np.int64) - 1
+    def __init__(self, text: pa.Array):
+        texts = Texts(text, lower=True)
+        starts, ends = texts.runs(ALPHANUMERIC)
+        owner = texts.owner(starts)
+        hashes = texts.hashes(starts, ends)
+        order = np.argsort(hashes, kind="stable")
+        self.terms, first = np.unique(hashes[order], return_index=True)
+        self.first = np.append(first, len(starts))
+        self.places = (np.arange(len(starts)) + owner)[order]
+        self.n_words = np.bincount(owner, minlength=len(texts))
+        self.doc_starts = np.cumsum(self.n_words + 1) - (self.n_words + 1)
+        self.doc_ends = self.doc_starts + self.n_words - 1
         self.keys = np.repeat(np.arange(len(self.terms)), np.diff(self.first)) << 32 | self.places
 
+    def documents(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text that holds each place."""
+        return np.searchsorted(self.doc_starts, places, side="right") - 1
+
     def find(self, words: np.ndarray, spread: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where phrases (rows of word hashes, all of one length) stand.
 
@@ -136,7 +95,7 @@ class _Lists:
                 here = self.keys[np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)] == wanted
                 exact &= here & (anchor - rarest + other >= 0)
                 if spread:
-                    doc = np.searchsorted(self.doc_starts, anchor, side="right") - 1
+                    doc = self.documents(anchor)
                     low = term[row, other] << 32 | np.maximum(anchor - spread, self.doc_starts[doc])
                     high = term[row, other] << 32 | np.minimum(anchor + spread, self.doc_ends[doc])
                     near = self.keys[np.minimum(np.searchsorted(self.keys, low), len(self.keys) - 1)]
@@ -149,125 +108,115 @@ class _Lists:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def find_phrases(index: DataFrame, wanted: DataFrame, spread: int = 0) -> DataFrame:
-    """Look all phrases up in an index made by ``build_index``.
-
-    Returns the indexed documents' columns with ``n_words``, ``n_hit`` (words
-    inside an exact occurrence), ``items`` (sorted ids of the items whose
-    phrases occur) and ``near_items`` (items of which a phrase has all its
-    words within ``spread`` words of its rarest one, in any order; includes
-    ``items``; null without ``spread``).
+def phrases(items: DataFrame, window: int, item_id: str = "item_id", text: str = "text") -> DataFrame:
+    """The distinct phrases of ``window`` words of each item, as word hashes; shorter items are one phrase."""
+    ship_package(items.sparkSession)
 
-    The phrases go to the executors in pieces of bounded size, and every segment
-    is checked against every piece.  With several pieces, each piece's hits are
-    stored before the next is sent, so that executors hold one at a time.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            texts = Texts(batch.column("text"), lower=True)
+            starts, ends = texts.runs(ALPHANUMERIC)
+            hashes = texts.hashes(starts, ends).view(np.int64)
+            bounds = np.searchsorted(texts.owner(starts), np.arange(len(texts) + 1))
+            names = batch.column("item").to_pylist()
+            for name, a, b in zip(names, bounds, bounds[1:]):
+                tops = range(a, max(a + 1, b - window + 1)) if b > a else range(0)
+                rows = [hashes[i : min(i + window, b)].tolist() for i in tops]
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), pa.array(rows, pa.list_(pa.int64()))], names=["item", "words"])
 
-    A new column whose name ``docs`` already has gets a free one, see ``free_name``.
-    """
-    spark = index.sparkSession
-    ship_package(spark)
-    wanted = stored(wanted, "phrases")
-    pieces = -(-wanted.count() // PHRASES_AT_ONCE)
-    if pieces > 1:
-        checked = _checked_in_pieces(index, wanted, pieces, spread)
-    else:
-        checked = _checked(index, wanted, spread)[0]
-    docs = index.select(F.inline("docs"))
-    names = [free_name(docs, name) for name in FOUND]
-    found = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in zip(names, FOUND.values())))
-    return checked.mapInArrow(_summary(bool(spread), names), T.StructType([*docs.schema.fields, *found.fields]))
+    named = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
+    return named.mapInArrow(cut, "item string, words array<long>").groupBy("words").agg(F.collect_set("item").alias("items"))
 
 
-def _checked(index: DataFrame, phrases_sent: DataFrame, spread: int) -> tuple[DataFrame, Broadcast]:
-    """The index with the hits of some phrases in each segment, and the broadcast that they were sent in."""
+def _hits(segment: Segment, sent: list[tuple[np.ndarray, list]], spread: int) -> pa.StructArray:
+    """What is found in each text of a segment, see ``_HITS``."""
+    items: list[set] = [set() for _ in segment.n_words]
+    near: list[set] = [set() for _ in segment.n_words]
+    change = np.zeros(int(segment.n_words.sum()) + len(segment.n_words) + 1, dtype=np.int64)
+    for words, owners in sent:
+        number, place, exact = segment.find(words, spread)
+        np.add.at(change, place[exact], 1)
+        np.add.at(change, place[exact] + words.shape[1], -1)
+        for p, d, e in zip(number.tolist(), segment.documents(place).tolist(), exact.tolist()):
+            (items if e else near)[d].update(owners[p])
+    covered = np.flatnonzero(np.cumsum(change) > 0)
+    doc = segment.documents(covered)
+    offsets = np.concatenate(([0], np.cumsum(np.bincount(doc, minlength=len(items))))).astype(np.int32)
+    return pa.StructArray.from_arrays([
+        pa.array(segment.n_words, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(covered - segment.doc_starts[doc], pa.int64())),
+        pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+        pa.array([sorted(x | y) if spread else None for x, y in zip(items, near)], pa.list_(pa.string())),
+    ], names=list(_HITS))
+
+
+def _searched(docs: DataFrame, phrases_sent: DataFrame, spread: int, text: str, name: str) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with what is found for some phrases as column ``name``, and the broadcast that they were sent in."""
     rows = phrases_sent.collect()
-    sent = index.sparkSession.sparkContext.broadcast([
+    sent = docs.sparkSession.sparkContext.broadcast([
         (np.array([r.words for r in rows if len(r.words) == n], dtype=np.int64).view(np.uint64), [r["items"] for r in rows if len(r.words) == n])
         for n in sorted({len(r.words) for r in rows})])
-    empty = index.select("*", *(F.array().cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(_HITS).fields))
-    return empty.mapInArrow(_checker(sent, spread), empty.schema), sent
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, text):
+            hits = _hits(Segment(batch.column(text)), sent.value, spread)
+            yield pa.RecordBatch.from_arrays([*batch.columns, hits], names=[*batch.schema.names, name])
+
+    hits = T.StructType.fromDDL(", ".join(f"{c} {kind}" for c, kind in _HITS.items()))
+    return docs.mapInArrow(search, T.StructType([*docs.schema.fields, T.StructField(name, hits)])), sent
+
+
+def find_phrases(docs: DataFrame, wanted: DataFrame, spread: int = 0, text: str = "text") -> DataFrame:
+    """Index ``docs`` segment by segment and look all phrases up in each.
 
-def _checked_in_pieces(index: DataFrame, wanted: DataFrame, pieces: int, spread: int) -> DataFrame:
-    """The index with the hits of all phrases, looked up piece by piece.
+    Returns ``docs`` with ``n_words``, ``n_hit`` (words inside an exact
+    occurrence), ``items`` (sorted ids of the items whose phrases occur) and
+    ``near_items`` (items of which a phrase has all its words within ``spread``
+    words of its rarest one, in any order; includes ``items``; null without
+    ``spread``).
 
-    Segments are told apart by a digest of their posting lists.  Equal segments
-    have equal hits, so one of them stands for all.
+    The phrases go to the executors in pieces of bounded size, and every segment
+    is checked against every piece.  With several pieces, each piece's hits are
+    stored before the next is sent, so that executors hold one at a time.
+
+    A new column whose name ``docs`` already has gets a free one, see ``free_name``.
     """
-    lists = T.StructType.fromDDL(_INDEX).names
-    keyed = index.withColumn("segment", F.sha2(F.concat(*lists), 256))
-    hits = []
-    for piece in range(pieces):
-        found, sent = _checked(keyed.drop("docs"), wanted.where(F.pmod(F.xxhash64("words"), F.lit(pieces)) == piece), spread)
-        some = found.where((F.size("exact") > 0) | (F.size("near") > 0)).select("segment", "exact", "near")
-        hits.append(stored(some.dropDuplicates(["segment"]), "phrase-hits"))
+    ship_package(docs.sparkSession)
+    wanted = stored(wanted, "phrases")
+    pieces = max(1, -(-wanted.count() // PHRASES_AT_ONCE))
+    name, key = free_name(docs, "found"), free_name(docs, "text_digest")
+    if pieces > 1:
+        docs = stored(docs, "searched")
+    earlier = []
+    for piece in range(1, pieces):
+        part = wanted.where(F.pmod(F.xxhash64("words"), F.lit(pieces)) == piece)
+        found, sent = _searched(docs.select(F.col(text).alias("text")), part, spread, "text", "found")
+        some = found.where((F.size("found.items") > 0) | (F.size("found.near_items") > 0))
+        earlier.append(stored(some.select(F.sha2("text", 256).alias(key), "found.*").dropDuplicates([key]), "phrase-hits"))
         sent.destroy()
-    merged = reduce(DataFrame.unionByName, hits).groupBy("segment").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("exact", "near")))
-    joined = keyed.join(stored(merged, "phrase-hits"), "segment", "left")
-    return joined.select(*index.columns, *(F.coalesce(c, F.array()).alias(c) for c in ("exact", "near")))
-
-
-def _checker(sent, spread: int):
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            exact_column, near_column = [], []
-            for i in range(batch.num_rows):
-                row = {n: batch.column(n)[i].as_py() for n in batch.schema.names if n != "docs"}
-                lists = _Lists(row)
-                for words, items in sent.value:
-                    number, place, exact = lists.find(words, spread)
-                    doc = np.searchsorted(lists.doc_starts, place, side="right") - 1
-                    for p, at, d, e in zip(number.tolist(), place.tolist(), doc.tolist(), exact.tolist()):
-                        if e:
-                            row["exact"].append({"doc": d, "place": at, "size": words.shape[1], "items": items[p]})
-                        else:
-                            row["near"].append({"doc": d, "items": items[p]})
-                exact_column.append(row["exact"])
-                near_column.append(row["near"])
-            columns = [pa.array({"exact": exact_column, "near": near_column}[f.name], f.type) if f.name in ("exact", "near") else batch.column(f.name) for f in batch.schema]
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-
-    return check
-
-
-def _summary(with_near: bool, new_names: list[str]):
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                starts, n_words = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in ("doc_starts", "n_words"))
-                items: list[set] = [set() for _ in n_words]
-                near: list[set] = [set() for _ in n_words]
-                change = np.zeros(int(n_words.sum()) + len(n_words) + 1, dtype=np.int64)
-                for hit in batch.column("exact")[i].as_py():
-                    change[hit["place"]] += 1
-                    change[hit["place"] + hit["size"]] -= 1
-                    items[hit["doc"]].update(hit["items"])
-                for hit in batch.column("near")[i].as_py():
-                    near[hit["doc"]].update(hit["items"])
-                covered = np.concatenate(([0], np.cumsum(np.cumsum(change) > 0)))
-                docs = batch.column("docs")[i].values
-                found = [pa.array(n_words), pa.array(covered[starts + n_words] - covered[starts]),
-                         pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-                         pa.array([sorted(x | y) if with_near else None for x, y in zip(items, near)], pa.list_(pa.string()))]
-                names = [docs.type.field(k).name for k in range(docs.type.num_fields)]
-                yield pa.RecordBatch.from_arrays([*docs.flatten(), *found], names=[*names, *new_names])
-
-    return summarise
+    found, _ = _searched(docs, wanted.where(F.pmod(F.xxhash64("words"), F.lit(pieces)) == 0), spread, text, name)
+    hits = {c: F.col(name)[c] for c in _HITS}
+    if earlier:  # Equal texts have equal hits, so one of them stood for all.
+        lists = ["places", "items", "near_items"]
+        merged = reduce(DataFrame.unionByName, earlier).groupBy(key).agg(F.struct(*(F.flatten(F.collect_list(c)).alias(c) for c in lists)).alias("_more"))
+        found = found.withColumn(key, F.sha2(F.col(text), 256)).join(merged, key, "left")
+        hits |= {c: F.array_sort(F.array_union(hits[c], F.coalesce(F.col("_more")[c], F.array()))) for c in lists}
+    values = [hits["n_words"], F.size(hits["places"]).cast("long"), hits["items"], hits["near_items"]]
+    return found.select(*docs.columns, *(value.alias(free_name(docs, c)) for value, c in zip(values, FOUND)))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int, spread: int = 0, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """Index ``docs`` and find every item's phrases of ``window`` words; see ``find_phrases`` for the result.
+    """Find every item's phrases of ``window`` words in ``docs``; see ``find_phrases`` for the result, which leaves ``text`` out.
 
     Rows of ``docs`` are judged one by one, so repeated rows give repeated
     results.  Null and wordless texts have no words and no hits.
     """
-    return find_phrases(stored(build_index(docs, text), "postings"), phrases(items, window, item_id, text), spread)
+    return find_phrases(docs, phrases(items, window, item_id, text), spread, text).drop(text)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in whose text no phrase of an item occurs."""
-    whole = docs.select(F.struct(*docs.columns).alias("document"), F.col(text).alias("text"))
-    return contamination(whole, items, window).where("n_hit = 0").select("document.*")
+    found = find_phrases(docs, phrases(items, window), text=text)
+    return found.where(F.col(free_name(docs, "n_hit")) == 0).select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

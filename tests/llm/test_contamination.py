@@ -46,6 +46,15 @@ def test_hits_match_plain_search(spark, monkeypatch, pieces):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in got.collect()) == sorted((i, *plain(t, items, 4)) for i, t in docs)
 
 
+def test_texts_are_searched_without_being_stored(spark, monkeypatch):
+    """Rows that held the texts of a whole segment would be read back by the thousand and fill an executor."""
+    kept, stored = [], C.stored
+    monkeypatch.setattr(C, "stored", lambda df, name: kept.append(name) or stored(df, name))
+    docs, items = corpus()
+    C.contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), 4).collect()
+    assert kept == ["phrases"]
+
+
 def test_words_that_stand_close_together(spark):
     docs = [(1, "red fox over blue hills"), (2, "blue and red x x fox"), (3, "red"), (4, "fox blue x x x x x x x red")]
     found = C.contamination(spark.createDataFrame(docs, "doc_id long, text string"),
