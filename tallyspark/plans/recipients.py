@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions import formatting as fmt
 from tallyspark.operators import access, render
 from tallyspark.operators import aggregates as agg
-from tallyspark.plans.inputs import entitlements, latest_stamp_text, line_rows, prepared
-from tallyspark.schema import FACETS, ROLE_FACETS, ROLE_VIEWS
+from tallyspark.plans.inputs import entitlements, latest_stamp_text, line_rows, prepared, written_once
+from tallyspark.schema import FACETS, HIERARCHY, ROLE_FACETS, ROLE_VIEWS
 from tallyspark.session import job_folder
 from tallyspark.sources.entitlements import invalid_grant_rows
 from tallyspark.sources.tables import read_table
@@ -107,7 +107,13 @@ def product_performance_by_user_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def distributor_performance_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _grouped_report_job(spark, data_dir, agg.DISTRIBUTOR)
+    """Every user's distributor report.
+
+    The report has nearly as many rows as there are sums of lines, so it is
+    made once for each place in the hierarchy, and users get its rows.
+    """
+    parts = written_once(agg.report_parts(prepared(spark, data_dir), agg.DISTRIBUTOR, HIERARCHY), "distributor_parts")
+    return access.per_user(parts, entitlements(spark, data_dir), lambda df, by: agg.merge_parts(df, agg.DISTRIBUTOR, by))
 
 
 def so_performance_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
