@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.operators.aggregates import (
     ASM, DISTRIBUTOR, DSM, PRODUCT, SO, grouped_report, kpi_snapshot, period_trend, with_codes,
@@ -198,11 +199,16 @@ def assert_reconciled(reconciliation: DataFrame) -> None:
 def repeated_lines(raw_lines: DataFrame) -> DataFrame:
     """Exact repeats in the raw extract: rows equal in every column, with their copy counts.
 
-    A re-extracted line repeats its line number and all values.  Grouping by
-    every raw column (nulls equal) finds them exactly; the grouping is one
-    shuffle keyed by the whole row, spread evenly because rows differ.
+    A re-extracted line repeats its line number and all values, nulls included.
+    The texts that are not returned are compared by their SHA-256, each with
+    its length, so that the one shuffle moves a digest instead of whole rows.
     """
-    counted = raw_lines.groupBy(*raw_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    shown = ["line_seq", "inv_date", "inv_num", "bp_code"]
+    texts = [f.name for f in raw_lines.schema if isinstance(f.dataType, T.StringType) and f.name not in shown]
+    encoded = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in texts]
+    digest = F.unhex(F.sha2(F.concat(F.lit(""), *encoded), 256)).alias("_texts")
+    rows = raw_lines.select(*[c for c in raw_lines.columns if c not in texts], digest)
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2).select(
         "line_seq", F.col("inv_date").cast("string").alias("inv_date"), "inv_num", "bp_code",
         F.col("copies").cast("bigint").alias("copies"),
