@@ -106,3 +106,8 @@ def test_every_detail_request_gets_a_csv(spark, sf001, scratch):
     for r in [*[r for r in windows if not r.lines][:2], *[r for r in windows if r.lines][:3]]:
         csv = read_csv_export(spark, str(folders[r.request_id]))
         assert csv.columns == PREPARED_COLUMNS and csv.count() == r.lines
+
+
+@pytest.mark.parametrize("job", [run_report_requests_job])
+def test_lines_are_not_shuffled_to_meet_requests(spark, sf0001, job):
+    assert "SortMergeJoin" not in job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
