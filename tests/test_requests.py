@@ -11,7 +11,8 @@ from tallyspark.plans.dashboard import run_report
 from tallyspark.plans.inputs import entitlements, prepared
 from tallyspark.plans.recipients import recipient_product_digests_job
 from tallyspark.plans.requests import (
-    detail_request_exports_job, report_request_windows_job, run_report_requests_job, trend_request_answers, trend_request_answers_job,
+    _with_windows, detail_request_exports_job, line_answers, report_request_windows_job, run_report_requests_job, trend_request_answers,
+    trend_request_answers_job,
 )
 from tallyspark.schema import PREPARED_COLUMNS
 from tallyspark.sources.sinks import read_csv_export
@@ -111,3 +112,9 @@ def test_every_detail_request_gets_a_csv(spark, sf001, scratch):
 @pytest.mark.parametrize("job", [run_report_requests_job])
 def test_lines_are_not_shuffled_to_meet_requests(spark, sf0001, job):
     assert "SortMergeJoin" not in job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_detail_lines_are_not_shuffled_to_meet_requests(spark, sf0001):
+    lines = prepared(spark, sf0001)
+    found = line_answers(lines, _with_windows(spark, sf0001, lines))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
