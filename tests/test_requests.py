@@ -109,7 +109,7 @@ def test_every_detail_request_gets_a_csv(spark, sf001, scratch):
         assert csv.columns == PREPARED_COLUMNS and csv.count() == r.lines
 
 
-@pytest.mark.parametrize("job", [run_report_requests_job])
+@pytest.mark.parametrize("job", [run_report_requests_job, trend_request_answers_job])
 def test_lines_are_not_shuffled_to_meet_requests(spark, sf0001, job):
     assert "SortMergeJoin" not in job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
 
