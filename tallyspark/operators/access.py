@@ -112,12 +112,15 @@ def per_user_latest_day(prepared: DataFrame, users: DataFrame, compute: Callable
     """Run a report for every user over the latest day in their scope, ``snapshot_date``.
 
     Each user's day comes from the latest day of every place in the hierarchy.
-    Users are then paired with the sums of that day alone.
+    Users are then paired with the sums of that day alone.  Only the last day
+    of each place is summed, as no other can be a user's latest.
     """
     days = prepared.groupBy(*HIERARCHY).agg(F.max("inv_date").alias("inv_date"))
     latest = scoped_lines(days, users).groupBy("username").agg(F.max("inv_date").alias("inv_date"))
     keys = grant_keys(users).join(latest, "username").withColumnsRenamed({"level": "_level", "value": "_value"})
-    sums = summed(prepared, "inv_date", *columns)
+    # The broadcast side has one row for each place in the hierarchy.
+    recent = lines_near_latest_day(prepared, F.broadcast(latest_days(prepared)), 0)
+    sums = summed(recent, "inv_date", *columns)
     keyed = sums.select("*", F.inline(line_keys(include_all=False)).alias("_level", "_value"))
     own = keyed.join(keys, ["_level", "_value", "inv_date"]).drop("_level", "_value")
     whole = summed(prepared.where(F.col("inv_date") == prepared.agg(F.max("inv_date")).scalar()), "inv_date", *columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tallyspark.operators import access
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators.checks import repeated_lines
 from tallyspark.operators.prepare import prepare_sales
@@ -35,3 +36,11 @@ def test_repeats_are_told_apart_without_moving_their_texts(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
     assert "brand" not in grouped and "_texts" in grouped
+
+
+def test_only_the_last_day_of_each_place_is_summed(spark):
+    lines = prepare_sales(_lines(spark), fixtures.category_map(spark))
+    users = spark.createDataFrame([("u", "RGM", ["R1"]), ("v", "SO", ["S3"])], "username string, role string, grants array<string>")
+    report = access.per_user_latest_day(lines, users, lambda df, by: df.groupBy(*by).agg(F.sum("qty_kg").cast("double").alias("kg")))
+    assert {(r.username, str(r.snapshot_date), r.kg) for r in report.collect()} == {("u", "2024-03-10", 2350.0), ("v", "2024-03-09", -200.0)}
+    assert "date_sub(latest_date" in report._jdf.queryExecution().analyzed().toString()
